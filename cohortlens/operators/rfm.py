@@ -206,16 +206,19 @@ SELECT stat,
        max(v) FILTER (WHERE feature = 'monetary') AS monetary,
        max(v) FILTER (WHERE feature = 'return_rate') AS return_rate
 FROM stats GROUP BY stat"""
-SCALED_FEATURES_SQL = f"""WITH {RFM_CTE_SQL},
+SCALED_CTE_SQL = f"""{RFM_CTE_SQL},
 kept AS (SELECT * FROM logs WHERE recency_log IS NOT NULL),
-m AS (
+mom AS (
   SELECT avg(recency_log) ar, stddev_pop(recency_log) sr, avg(frequency_log) af,
          stddev_pop(frequency_log) sf, avg(monetary_log) am, stddev_pop(monetary_log) sm,
          avg(return_rate) aq, stddev_pop(return_rate) sq FROM kept
-)
-SELECT customer_id,
-       CASE WHEN sr = 0 THEN 0.0 ELSE (recency_log - ar) / sr END AS z_recency,
-       CASE WHEN sf = 0 THEN 0.0 ELSE (frequency_log - af) / sf END AS z_frequency,
-       CASE WHEN sm = 0 THEN 0.0 ELSE (monetary_log - am) / sm END AS z_monetary,
-       CASE WHEN sq = 0 THEN 0.0 ELSE (return_rate - aq) / sq END AS z_return_rate
-FROM kept, m"""
+),
+scaled AS (
+  SELECT customer_id,
+         CASE WHEN sr = 0 THEN 0.0 ELSE (recency_log - ar) / sr END AS z_recency,
+         CASE WHEN sf = 0 THEN 0.0 ELSE (frequency_log - af) / sf END AS z_frequency,
+         CASE WHEN sm = 0 THEN 0.0 ELSE (monetary_log - am) / sm END AS z_monetary,
+         CASE WHEN sq = 0 THEN 0.0 ELSE (return_rate - aq) / sq END AS z_return_rate
+  FROM kept, mom
+)"""
+SCALED_FEATURES_SQL = f"WITH {SCALED_CTE_SQL}\nSELECT * FROM scaled"
