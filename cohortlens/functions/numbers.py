@@ -45,3 +45,12 @@ def money_short(c: Column) -> Column:
 def grouped_int_text(c: Column) -> Column:
     """Whole number with comma thousands separators ('1,234')."""
     return F.format_number(c.cast("long"), 0)
+
+
+def money_sum(c: Column) -> Column:
+    """Sum of money held as doubles, added exactly in decimal and returned as a double.
+
+    The values come from 3-decimal amounts, so the decimal sum is exact and the same in
+    any order: totals are identical from run to run and across partitionings.
+    """
+    return F.sum(c.cast("decimal(38,6)")).cast("double")

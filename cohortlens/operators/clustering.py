@@ -157,6 +157,7 @@ def lloyd_many(points: DataFrame, starts: list[np.ndarray], cols: Sequence[str]
     done = [False] * len(models)
     rounds = [0] * len(models)
     last_sse = [math.inf] * len(models)
+    sizes: list[list[int]] = [[0] * len(s) for s in starts]
     for _ in range(max_rounds + 1):
         active = [m for m in range(len(models)) if not done[m]]
         if not active:
@@ -174,6 +175,7 @@ def lloyd_many(points: DataFrame, starts: list[np.ndarray], cols: Sequence[str]
             rows = by_model.get(m, {})
             changed = sum(int(r["changed"]) for r in rows.values())
             last_sse[m] = sum(float(r["sse"]) for r in rows.values())
+            sizes[m] = [int(rows[j]["n"]) if j in rows else 0 for j in range(len(models[m]))]
             if previous[m] is not None and changed == 0:
                 done[m] = True
                 continue
@@ -188,7 +190,7 @@ def lloyd_many(points: DataFrame, starts: list[np.ndarray], cols: Sequence[str]
             rounds[m] += 1
     return [
         {"centroids": models[m], "inertia": last_sse[m], "rounds": rounds[m],
-         "converged": rounds[m] < max_rounds}
+         "converged": rounds[m] < max_rounds, "sizes": sizes[m]}
         for m in range(len(models))
     ]
 
@@ -334,7 +336,9 @@ def silhouette_exact(labelled: DataFrame, k: int, cols: Sequence[str] = Z_COLUMN
     pts = pts.withColumn("_blk", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)).cast("int"))
     fan = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     queries = pts.withColumn("_other", fan)
+    # Fresh column identities for the reference side (it is the same frame).
     refs = pts.withColumn("_other", fan)
+    refs = refs.select(*[F.col(c).alias(c) for c in refs.columns])
     sums = (
         queries.groupBy("_blk", "_other")
         .cogroup(refs.groupBy("_other", "_blk"))

@@ -34,11 +34,15 @@ def _rows(observed: list[tuple[str, DataFrame]], expected: dict, value_type: str
     return out.withColumn("ok", F.col("observed") == F.col("expected"))
 
 
-def dq_checks(raw: DataFrame) -> DataFrame:
-    """Five checks over the raw, cleaned, cohort and retention tables, all expected 0."""
-    cleaned = C.clean_transactions(raw)
-    cohort = H.cohort_analysis(cleaned)
-    retention = H.cohort_retention(cohort)
+def dq_checks(raw: DataFrame, cleaned: DataFrame | None = None, cohort: DataFrame | None = None,
+              retention: DataFrame | None = None) -> DataFrame:
+    """Five checks over the raw, cleaned, cohort and retention tables, all expected 0.
+
+    Stage tables that are not given are derived from ``raw``.
+    """
+    cleaned = C.clean_transactions(raw) if cleaned is None else cleaned
+    cohort = H.cohort_analysis(cleaned) if cohort is None else cohort
+    retention = H.cohort_retention(cohort) if retention is None else retention
     checks = [
         ("double_space_descriptions",
          cleaned.agg(F.count_if(F.col("description").contains("  ")).alias("observed"))),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortlens.functions.numbers import (
-    grouped_int_text, money_short, round_half_even, shortest_text,
+    grouped_int_text, money_short, money_sum, round_half_even, shortest_text,
 )
 from cohortlens.functions.segments import CHAMPIONS, segment_color, tier_from_edges
 from cohortlens.functions.text import strip_whitespace
@@ -31,9 +31,9 @@ BINS = 50
 def segment_revenue(segmented: DataFrame) -> DataFrame:
     """Revenue, customers, share, average and bar order per segment, with totals on each row."""
     per = segmented.groupBy("segment").agg(
-        F.sum("monetary").alias("revenue"), F.count(F.lit(1)).alias("customer_count")
+        money_sum(F.col("monetary")).alias("revenue"), F.count(F.lit(1)).alias("customer_count")
     )
-    total = segmented.agg(F.sum("monetary").alias("total_net_revenue"))
+    total = segmented.agg(money_sum(F.col("monetary")).alias("total_net_revenue"))
     with_total = with_scalar_row(per, total).withColumn(
         "revenue_share", round_half_even(F.col("revenue") / F.col("total_net_revenue") * 100, 1)
     )
@@ -50,8 +50,8 @@ def segment_revenue(segmented: DataFrame) -> DataFrame:
 
 def revenue_share(segmented: DataFrame) -> DataFrame:
     """Rounded revenue share per segment, as a number and as text, largest first."""
-    per = segmented.groupBy("segment").agg(F.sum("monetary").alias("_rev"))
-    total = segmented.agg(F.sum("monetary").alias("_total"))
+    per = segmented.groupBy("segment").agg(money_sum(F.col("monetary")).alias("_rev"))
+    total = segmented.agg(money_sum(F.col("monetary")).alias("_total"))
     shares = with_scalar_row(per, total).select(
         "segment", round_half_even(F.col("_rev") / F.col("_total") * 100, 1).alias("revenue_share_pct")
     )
@@ -86,9 +86,9 @@ def kpi_summary(segmented: DataFrame, retention: DataFrame) -> DataFrame:
     champ = F.col("segment") == CHAMPIONS
     seg = segmented.agg(
         F.count(F.lit(1)).alias("total_customers"),
-        F.sum("monetary").alias("net_revenue"),
+        money_sum(F.col("monetary")).alias("net_revenue"),
         F.count_if(champ).alias("champions_count"),
-        F.sum(F.when(champ, round_half_even(F.col("monetary"), 2)).otherwise(F.lit(0.0)))
+        money_sum(F.when(champ, round_half_even(F.col("monetary"), 2)).otherwise(F.lit(0.0)))
         .alias("_champ_rev"),
     )
     m1 = retention.where(F.col("cohort_index") == 1).agg(

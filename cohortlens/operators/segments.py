@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import round_half_even
+from cohortlens.functions.numbers import money_sum, round_half_even
 from cohortlens.functions.segments import (
     TIER_1, risk_highlight, segment_rule, tier_from_edges,
 )
@@ -63,10 +63,10 @@ def priority_tier(segmented: DataFrame, approximate: bool = False) -> DataFrame:
 def enriched_segments(segmented: DataFrame, approximate_tiers: bool = False) -> DataFrame:
     """Customers with segment share, average per customer, grand total, risk flag, tier, scale."""
     per_segment = segmented.groupBy("segment").agg(
-        F.sum("monetary").alias("_seg_revenue"),
+        money_sum(F.col("monetary")).alias("_seg_revenue"),
         F.countDistinct("customer_id").alias("_members"),
     )
-    total = segmented.agg(F.sum("monetary").alias("net_revenue_all"))
+    total = segmented.agg(money_sum(F.col("monetary")).alias("net_revenue_all"))
     seg = with_scalar_row(per_segment, total).select(
         "segment", "net_revenue_all",
         F.when(F.col("net_revenue_all") == 0, F.lit(None).cast("double")).otherwise(
@@ -121,8 +121,8 @@ def tier_share(enriched: DataFrame) -> DataFrame:
     agg = enriched.agg(
         F.count_if(top).alias("tier1_customers"),
         F.count(F.lit(1)).alias("_all"),
-        F.sum(F.when(top, F.col("monetary")).otherwise(F.lit(0.0))).alias("_top_rev"),
-        F.sum("monetary").alias("_rev"),
+        money_sum(F.when(top, F.col("monetary")).otherwise(F.lit(0.0))).alias("_top_rev"),
+        money_sum(F.col("monetary")).alias("_rev"),
     )
     return agg.select(
         "tier1_customers",

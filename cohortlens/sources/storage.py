@@ -18,14 +18,17 @@ class WorkspaceError(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for stage tables.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the cluster names
+    one; otherwise the session's warehouse folder, where Spark itself keeps tables.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise WorkspaceError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
+            "no shared folder: set spark.checkpoint.dir to a folder every executor can reach"
         )
     return root.rstrip("/")
 
