@@ -67,8 +67,11 @@ def keep_product_line(customer_id: Column, stock_code: Column, normalized_descri
     )
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Cleaned invoice lines with return flag and exact line revenue (repeats kept)."""
+def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned invoice lines with return flag and exact line revenue (repeats kept).
+
+    ``keep`` names extra input columns carried through unchanged (after the others).
+    """
     desc = normalize_whitespace(F.col("description"))
     return (
         raw.where(keep_product_line(F.col("customer_id"), F.col("stock_code"), desc))
@@ -79,6 +82,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
             strip_trailing_cr(F.col("country")).alias("country"),
             is_return_invoice(F.col("invoice")).alias("is_return"),
             (F.col("quantity") * F.col("price")).cast("decimal(21,3)").alias("line_revenue"),
+            *keep,
         )
     )
 

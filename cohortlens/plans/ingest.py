@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.sources import landing as L
-from cohortlens.sources.storage import workspace
+from cohortlens.sources.storage import read_parquet, workspace
 from cohortlens.sources.tables import RAW_COLUMNS, invoice_lines, landing_lines
 
 
@@ -26,12 +26,13 @@ def load_files(lines: DataFrame, raw_path: str, quarantine_path: str) -> tuple[D
     """Parse landing lines once; write typed rows and quarantined lines, each per file."""
     parsed = L.parse_landing(lines)
     spark = lines.sparkSession
-    write_partitions(L.loaded_rows(parsed), raw_path, "file_name")
-    write_partitions(L.rejected_rows(parsed), quarantine_path, "file_name")
+    good, bad = L.loaded_rows(parsed), L.rejected_rows(parsed)
+    write_partitions(good, raw_path, "file_name")
+    write_partitions(bad, quarantine_path, "file_name")
     files = lines.select("file_name").distinct()
-    loaded = spark.read.parquet(raw_path).join(files, "file_name", "left_semi")
-    rejected = spark.read.parquet(quarantine_path).join(files, "file_name", "left_semi")
-    return loaded, rejected
+    loaded = read_parquet(spark, raw_path, good.schema).join(files, "file_name", "left_semi")
+    rejected = read_parquet(spark, quarantine_path, bad.schema).join(files, "file_name", "left_semi")
+    return loaded.select(*good.columns), rejected.select(*bad.columns)
 
 
 def merge_into_raw(raw_path: str, rows: DataFrame) -> DataFrame:

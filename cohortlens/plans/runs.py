@@ -150,21 +150,41 @@ def choose_k(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental cohort table
 
 
-def _apply_batch(previous: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
-    """Customer-month state after one batch, with cohort columns of every customer-month."""
-    contrib = H.customer_month_activity(C.clean_transactions(batch_rows))
+def batch_contributions(raw: DataFrame, batch_col: str = "loaded_at") -> DataFrame:
+    """Each batch's own customer-month contribution, keyed by its load day.
+
+    One pass over the rows: every batch contributes only through its own rows, so the
+    per-batch aggregates can be prepared together and merged one batch at a time.
+    """
+    cleaned = C.clean_transactions(raw.withColumn("_batch", F.to_date(batch_col)), keep=("_batch",))
+    return (
+        cleaned.where(F.col("invoice_date").isNotNull())
+        .groupBy("_batch", "customer_id", H.month_start(F.col("invoice_date")).alias("activity_month"))
+        .agg(
+            F.sum("line_revenue").cast("decimal(31,3)").alias("monthly_revenue"),
+            F.min(F.when(F.col("is_return") == 0, F.col("invoice_date"))).alias("first_sale_ts"),
+        )
+    )
+
+
+def _apply_batch(previous: DataFrame | None, contrib: DataFrame) -> DataFrame:
+    """Customer-month state after one batch, with cohort columns of every customer-month.
+
+    Both the merge and the cohort window key on customer_id, so one hash repartition by
+    customer serves the aggregate and the window (a single shuffle per batch).
+    """
+    cols = ["customer_id", "activity_month", "monthly_revenue", "first_sale_ts"]
+    merged = contrib.select(*cols)
     if previous is not None:
-        contrib = previous.select(*contrib.columns).unionByName(contrib)
-    state = contrib.groupBy("customer_id", "activity_month").agg(
+        merged = previous.select(*cols).unionByName(merged)
+    state = merged.repartition("customer_id").groupBy("customer_id", "activity_month").agg(
         F.sum("monthly_revenue").cast("decimal(31,3)").alias("monthly_revenue"),
         F.min("first_sale_ts").alias("first_sale_ts"),
     )
     first_sale = F.min("first_sale_ts").over(Window.partitionBy("customer_id"))
-    with_c = state.withColumn("cohort_month", H.month_start(first_sale)).withColumn(
+    return state.withColumn("cohort_month", H.month_start(first_sale)).withColumn(
         "cohort_index", H.month_index(F.col("activity_month"), F.col("cohort_month"))
-    )
-    return with_c.select("customer_id", "activity_month", "monthly_revenue", "first_sale_ts",
-                         "cohort_month", "cohort_index")
+    ).select(*cols, "cohort_month", "cohort_index")
 
 
 def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at") -> DataFrame:
@@ -176,7 +196,9 @@ def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at
     a restart resumes after the last finished batch and re-applying a batch is harmless.
     """
     spark = raw.sparkSession
-    days = [r["d"] for r in raw.select(F.to_date(batch_col).alias("d")).distinct().orderBy("d").collect()]
+    contributions = write_table(batch_contributions(raw, batch_col), f"{store}_batches",
+                                partition_by=("_batch",))
+    days = [r["_batch"] for r in contributions.select("_batch").distinct().orderBy("_batch").collect()]
     finished = set(list_dir_names(spark, store))
     previous_path = None
     for d in days:
@@ -185,10 +207,9 @@ def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at
         if name in finished and path_exists(spark, f"{path}/_SUCCESS"):
             previous_path = path
             continue
-        lo = dt.datetime.combine(d, dt.time())
-        rows = raw.where((F.col(batch_col) >= F.lit(lo)) & (F.col(batch_col) < F.lit(lo + dt.timedelta(days=1))))
+        contrib = contributions.where(F.col("_batch") == F.lit(d))
         previous = spark.read.parquet(previous_path) if previous_path else None
-        _apply_batch(previous, rows).write.mode("overwrite").parquet(path)
+        _apply_batch(previous, contrib).write.mode("overwrite").parquet(path)
         previous_path = path
     if previous_path is None:
         return H.cohort_analysis(C.clean_transactions(raw.limit(0)))

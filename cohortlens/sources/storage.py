@@ -103,3 +103,10 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
+
+
+def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a parquet table with a known schema; a table with no rows (or no files yet) is empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
