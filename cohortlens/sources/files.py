@@ -21,7 +21,7 @@ NULL_TEXT = "NULL"
 def _tsv_options(encoding: str) -> dict:
     return {
         "sep": "\t", "header": "false", "encoding": encoding, "lineSep": "\n",
-        "nullValue": NULL_TEXT, "emptyValue": "", "quote": '"', "escape": '"',
+        "nullValue": NULL_TEXT, "quote": '"', "escape": '"',
         "timestampNTZFormat": TS_FORMAT, "dateFormat": "yyyy-MM-dd", "mode": "FAILFAST",
         # keep text exactly: 'Post ' must not come back as 'Post'
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -51,7 +51,10 @@ def read_utf16_tsv(spark: SparkSession, path: str, schema: StructType, encoding:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 comma-separated text with one header line; doubles written to read back exactly."""
+    """UTF-8 comma-separated text with one header line; doubles written to read back exactly.
+
+    A null is written as an empty field, so an empty text also reads back as null.
+    """
     df.write.mode("overwrite").options(**_csv_options()).csv(path)
 
 
@@ -60,15 +63,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def sniff_encoding(spark: SparkSession, path: str) -> str:
-    """'UTF-16LE' / 'UTF-16BE' when the first data file starts with a byte-order mark, else 'UTF-8'."""
+    """'UTF-16LE' / 'UTF-16BE' when the first non-empty data file starts with a byte-order
+    mark, else 'UTF-8'. Only a couple of bytes of one file are read."""
     files = list_data_files(spark, path) if not path.endswith((".csv", ".tsv", ".txt")) else [path]
-    if not files:
+    for f in files:
+        head = head_bytes(spark, f, 2)
+        if not head:
+            continue
+        if head == b"\xff\xfe":
+            return "UTF-16LE"
+        if head == b"\xfe\xff":
+            return "UTF-16BE"
         return "UTF-8"
-    head = head_bytes(spark, files[0], 2)
-    if head == b"\xff\xfe":
-        return "UTF-16LE"
-    if head == b"\xfe\xff":
-        return "UTF-16BE"
     return "UTF-8"
 
 
