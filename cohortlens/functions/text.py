@@ -27,7 +27,21 @@ NOTE_WORDS = (
     "water damage", "rusty", "wet damaged",
 )
 
-NOTE_PATTERN = "(" + "|".join(NOTE_WORDS) + ")"
+
+
+def _note_regex() -> str:
+    """One case-insensitive regex for all note words, grouped by first letter so the
+    matcher rejects most positions with one character test; the space inside a phrase
+    matches any whitespace run, so the test holds on the raw text as on the normalized."""
+    groups: dict[str, list[str]] = {}
+    for word in NOTE_WORDS:
+        groups.setdefault(word[0], []).append(word[1:].replace(" ", WHITESPACE_RUN))
+    return "(?i)(?:" + "|".join(f"{k}(?:{'|'.join(v)})" for k, v in groups.items()) + ")"
+
+
+NOTE_REGEX = _note_regex()
+ADMIN_REGEX = r"(?i)\A(?:" + "|".join(c.replace(" ", "[ ]") for c in ADMIN_STOCK_CODES) + r")\z"
+
 
 
 def normalize_whitespace(c: Column) -> Column:
@@ -41,13 +55,22 @@ def strip_whitespace(c: Column) -> Column:
 
 
 def is_admin_code(stock_code: Column) -> Column:
-    """True when the whole stock code equals an administrative code, ignoring case."""
-    return F.lower(stock_code).isin([c.lower() for c in ADMIN_STOCK_CODES])
+    """True when the whole stock code equals an administrative code, ignoring case.
+
+    An anchored case-insensitive regex: it avoids lower(), whose first use in a JVM
+    (Unicode case tables) is far slower than the match itself.
+    """
+    return stock_code.rlike(ADMIN_REGEX)
+
 
+def is_note_description(description: Column) -> Column:
+    """True when the description, once whitespace-normalized, contains a warehouse-note
+    word or phrase, ignoring case.
 
-def is_note_description(normalized_description: Column) -> Column:
-    """True when a (normalized) description contains a warehouse-note word, ignoring case."""
-    return F.lower(normalized_description).rlike(NOTE_PATTERN)
+    Normalization only changes whitespace, so the test runs on the raw text and the
+    Unicode whitespace rewrite stays out of the row filter.
+    """
+    return description.rlike(NOTE_REGEX)
 
 
 def strip_trailing_cr(c: Column) -> Column:
@@ -57,4 +80,4 @@ def strip_trailing_cr(c: Column) -> Column:
 
 def is_return_invoice(invoice: Column) -> Column:
     """1 when the invoice number marks a cancellation (leading 'C' or 'c'), else 0."""
-    return F.when(F.upper(F.substring(invoice, 1, 1)) == "C", F.lit(1)).otherwise(F.lit(0))
+    return F.when(invoice.startswith("C") | invoice.startswith("c"), F.lit(1)).otherwise(F.lit(0))

@@ -57,13 +57,13 @@ def double_space_count(descriptions: DataFrame, col: str = "description") -> Dat
     return descriptions.agg(F.count_if(F.col(col).contains("  ")).alias("observed"))
 
 
-def keep_product_line(customer_id: Column, stock_code: Column, normalized_description: Column) -> Column:
+def keep_product_line(customer_id: Column, stock_code: Column, description: Column) -> Column:
     """Row filter of the cleaned table: traceable customer, product code, not a warehouse note."""
     return (
         customer_id.isNotNull()
         & stock_code.isNotNull()
         & ~is_admin_code(stock_code)
-        & (normalized_description.isNull() | ~is_note_description(normalized_description))
+        & (description.isNull() | ~is_note_description(description))
     )
 
 
@@ -74,7 +74,7 @@ def clean_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     desc = normalize_whitespace(F.col("description"))
     return (
-        raw.where(keep_product_line(F.col("customer_id"), F.col("stock_code"), desc))
+        raw.where(keep_product_line(F.col("customer_id"), F.col("stock_code"), F.col("description")))
         .select(
             "invoice", "stock_code",
             desc.alias("description"),
