@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 ACCURACY = 10000
@@ -43,15 +44,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, by: Sequence[str
 
     Returns one row per group with columns ``by + [n, q0, q1, ...]`` (one q per prob, in
     order); nulls are ignored, repeats count each time. The number of groups must be small
-    (it is broadcast); group sizes are unbounded.
+    (their brackets and results, one row per group and target, go through the driver);
+    group sizes are unbounded. Two Spark jobs: the summary pass and the rank pass.
     """
+    spark = df.sparkSession
     fr = [_frac(p) for p in probs]
-    by = list(by)
-    key_cols = by if by else []
-    v = df.select(*key_cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    key_cols = list(by) if by else ["_g"]
+    v = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if not by:
         v = v.withColumn("_g", F.lit(0))
-        key_cols = ["_g"]
+    key_fields = [v.schema[c] for c in key_cols]
 
     delta = 3.0 / accuracy
     lo_p = [max(0.0, float(p) - delta) for p in fr]
@@ -60,86 +62,82 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence, by: Sequence[str
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", lo_p, accuracy).alias("_lo"),
         F.percentile_approx("_v", hi_p, accuracy).alias("_hi"),
-    )
-    targets = []
-    for j, p in enumerate(fr):
-        k0 = F.expr(f"div((_n - 1) * {p.numerator}, {p.denominator})")
-        targets.append(
-            F.struct(
-                F.lit(j).alias("j"),
-                k0.alias("k0"),
-                F.least(k0 + 1, F.col("_n") - 1).alias("k1"),
-                F.col("_lo")[j].alias("lo"),
-                F.col("_hi")[j].alias("hi"),
-            )
-        )
-    brackets = (
-        stats.select(*key_cols, "_n", F.explode(F.array(*targets)).alias("t"))
-        .select(*key_cols, "_n", "t.*")
-    )
-    found = _read_ranks(v, brackets, key_cols).cache()
-    # Targets whose bracket missed: redo over the whole group (exact, rare).
-    missing = brackets.join(found.select(*key_cols, "j"), on=key_cols + ["j"], how="left_anti")
-    if missing.limit(1).count() > 0:
-        widened = missing.withColumn("lo", F.lit(float("-inf"))).withColumn("hi", F.lit(float("inf")))
-        found = found.unionByName(_read_ranks(v, widened, key_cols))
-    # Interpolate: q = x_k0 + (x_k1 - x_k0) * t, t the fractional part of p (n - 1).
-    t_expr = F.lit(0.0)
-    for j, p in enumerate(fr):
-        t_expr = F.when(
-            F.col("j") == j,
-            F.expr(f"mod((_n - 1) * {p.numerator}, {p.denominator})").cast("double") / F.lit(float(p.denominator)),
-        ).otherwise(t_expr)
-    q = found.withColumn("_t", t_expr).withColumn(
-        "q", F.col("x0") + (F.col("x1") - F.col("x0")) * F.col("_t")
-    )
-    out = (
-        q.groupBy(*key_cols, "_n")
-        .pivot("j", list(range(len(fr))))
-        .agg(F.first("q"))
-    )
-    cols = [*key_cols, F.col("_n").alias("n")] + [F.col(f"`{j}`").alias(f"q{j}") for j in range(len(fr))]
-    out = out.select(*cols)
-    if not by:
-        out = out.drop("_g")
-    return out
+    ).collect()
+    targets = {}
+    for r in stats:
+        key = tuple(r[c] for c in key_cols)
+        n = int(r["_n"])
+        for j, p in enumerate(fr):
+            k0 = (n - 1) * p.numerator // p.denominator
+            t = ((n - 1) * p.numerator % p.denominator) / p.denominator
+            targets[key + (j,)] = (n, k0, min(k0 + 1, n - 1), float(r["_lo"][j]), float(r["_hi"][j]), t)
+    bracket_schema = StructType(key_fields + [
+        StructField("j", IntegerType()), StructField("_n", LongType()), StructField("k0", LongType()),
+        StructField("k1", LongType()), StructField("lo", DoubleType()), StructField("hi", DoubleType()),
+    ])
+
+    def brackets(keys, widen):
+        rows = []
+        for k in keys:
+            n, k0, k1, lo, hi, _ = targets[k]
+            if widen:
+                lo, hi = float("-inf"), float("inf")
+            rows.append((*k, n, k0, k1, lo, hi))
+        return spark.createDataFrame(rows, bracket_schema)
+
+    found = {}
+    for r in _read_ranks(v, brackets(list(targets), False), key_cols).collect():
+        found[tuple(r[c] for c in key_cols) + (r["j"],)] = (r["x0"], r["x1"])
+    # Targets whose bracket missed their ranks (tiny or tie-heavy groups): whole group, exact.
+    missing = [k for k in targets if k not in found]
+    if missing:
+        for r in _read_ranks(v, brackets(missing, True), key_cols).collect():
+            found[tuple(r[c] for c in key_cols) + (r["j"],)] = (r["x0"], r["x1"])
+    out_rows = []
+    for r in stats:
+        key = tuple(r[c] for c in key_cols)
+        qs = []
+        for j in range(len(fr)):
+            x0, x1 = found[key + (j,)]
+            qs.append(x0 + (x1 - x0) * targets[key + (j,)][5])
+        out_rows.append((*key, int(r["_n"]), *qs))
+    out_schema = StructType(key_fields + [StructField("n", LongType())] + [
+        StructField(f"q{j}", DoubleType()) for j in range(len(fr))
+    ])
+    out = spark.createDataFrame(out_rows, out_schema)
+    return out if by else out.drop("_g")
 
 
 def _read_ranks(v: DataFrame, brackets: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Values at ranks k0 and k1 for each bracket that holds them (rows: keys, j, _n, x0, x1).
+    """Values at ranks k0 and k1 for each bracket that holds them (rows: keys, j, x0, x1).
 
-    Values inside a bracket are first collapsed to (value, count), so a value repeated by
-    a large part of the group is one row, and the running count over the few distinct
-    values gives each value's rank range.
+    One scan: values above the bracket are dropped, values below it collapse into one
+    sentinel row (-inf) carrying their count, and values inside collapse to (value, count),
+    so a value repeated by a large part of the group is one row. A running count over
+    these few rows gives each value's rank range; a rank that lands on the sentinel or past
+    the end means the bracket missed, and the target is left out.
     """
-    joined = v.join(F.broadcast(brackets), on=key_cols)
-    below = joined.groupBy(*key_cols, "j").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("_below"),
-        F.count_if(F.col("_v") <= F.col("hi")).alias("_upto"),
-    )
-    inside = (
-        joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        .groupBy(*key_cols, "j", "_n", "k0", "k1", "_v")
+    below = float("-inf")
+    collapsed = (
+        v.join(F.broadcast(brackets), on=key_cols)
+        .where(F.col("_v") <= F.col("hi"))
+        .withColumn("_w", F.when(F.col("_v") < F.col("lo"), F.lit(below)).otherwise(F.col("_v")))
+        .groupBy(*key_cols, "j", "k0", "k1", "_w")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    running = Window.partitionBy(*key_cols, "j").orderBy("_v").rowsBetween(
+    running = Window.partitionBy(*key_cols, "j").orderBy("_w").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = inside.withColumn("_cum", F.sum("_c").over(running)).join(below, on=key_cols + ["j"])
-    first = F.col("_below") + F.col("_cum") - F.col("_c")
-    last = F.col("_below") + F.col("_cum") - 1
-    ok = (F.col("_below") <= F.col("k0")) & (F.col("_upto") >= F.col("k1") + 1)
+    ranked = collapsed.withColumn("_cum", F.sum("_c").over(running))
+    first = F.col("_cum") - F.col("_c")
+    last = F.col("_cum") - 1
 
-    def covers(k):
-        return (first <= F.col(k)) & (last >= F.col(k))
+    def at(k):
+        return F.max(F.when((first <= F.col(k)) & (last >= F.col(k)) & (F.col("_w") > below), F.col("_w")))
 
     return (
-        ranked.where(ok)
-        .groupBy(*key_cols, "j", "_n")
-        .agg(
-            F.max(F.when(covers("k0"), F.col("_v"))).alias("x0"),
-            F.max(F.when(covers("k1"), F.col("_v"))).alias("x1"),
-        )
+        ranked.groupBy(*key_cols, "j")
+        .agg(at("k0").alias("x0"), at("k1").alias("x1"))
         .where(F.col("x0").isNotNull() & F.col("x1").isNotNull())
     )
 

@@ -17,8 +17,12 @@ from cohortlens.sources.tables import RAW_COLUMNS, invoice_lines, landing_lines
 
 
 def write_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace exactly the partitions present in ``df`` (others stay as they are)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` (others stay as they are).
+
+    Rows are first grouped by the partition value, so each delivered file becomes one
+    data file in its folder rather than one per task.
+    """
+    (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
