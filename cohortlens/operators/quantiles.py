@@ -30,8 +30,16 @@ ACCURACY = 10000
 
 
 def with_scalar_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row (a broadcast of one row)."""
-    return df.join(F.broadcast(one_row), how="cross")
+    """Attach the columns of a one-row frame (a global aggregate) to every row.
+
+    The frame becomes a scalar subquery: Spark runs it once as its own small job and
+    inlines the value into the projection, so no join and no shuffle of ``df`` is added.
+    """
+    value = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns])).scalar()
+    return df.select("*", value.alias("_scalar_row")).select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[F.col("_scalar_row").getField(c).alias(c) for c in one_row.columns],
+    )
 
 
 def _frac(p) -> Fraction:

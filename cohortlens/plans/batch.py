@@ -60,6 +60,11 @@ def scaled(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
     return write_table(z, f"{workspace(spark, source_dir, job)}/scaled_features")
 
 
+def stored_retention(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """The retention grid written once for a job that reads it more than once."""
+    return write_table(retention_table(spark, source_dir), f"{workspace(spark, source_dir, job)}/retention")
+
+
 def fixed_assignment(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
     """(scaled features, fixed-centroid assignment), both written once for reuse."""
     z = scaled(spark, source_dir, job)
@@ -157,7 +162,7 @@ def cohort_retention(spark, source_dir):
 
 
 def cohort_slice(spark, source_dir):
-    return H.cohort_slice(retention_table(spark, source_dir))
+    return H.cohort_slice(stored_retention(spark, source_dir, "cohort_slice"))
 
 
 def retention_matrix(spark, source_dir):
@@ -165,7 +170,7 @@ def retention_matrix(spark, source_dir):
 
 
 def retention_curve(spark, source_dir):
-    return H.retention_curve(retention_table(spark, source_dir))
+    return H.retention_curve(stored_retention(spark, source_dir, "retention_curve"))
 
 
 # ---------------------------------------------------------------- customer features
@@ -198,7 +203,7 @@ def rfm_log_features(spark, source_dir):
 
 
 def scaled_features(spark, source_dir):
-    return R.scaled_features(R.rfm_log_features(features(spark, source_dir)))
+    return R.scaled_features(R.rfm_log_features(stored_features(spark, source_dir, "scaled_features")))
 
 
 # ---------------------------------------------------------------- segments and reports
@@ -300,11 +305,11 @@ def monetary_bins(spark, source_dir):
 
 
 def fixed_centroid_assign(spark, source_dir):
-    return K.assign(scaled_features(spark, source_dir))
+    return K.assign(scaled(spark, source_dir, "fixed_centroid_assign"))
 
 
 def fixed_centroid_inertia(spark, source_dir):
-    return K.inertia(K.assign(scaled_features(spark, source_dir)))
+    return K.inertia(K.assign(scaled(spark, source_dir, "fixed_centroid_inertia")))
 
 
 def lloyd_step(spark, source_dir):

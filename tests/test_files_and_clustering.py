@@ -13,6 +13,7 @@ from decimal import Decimal, InvalidOperation
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.operators import clean as C
 from cohortlens.operators import clustering as K
@@ -171,7 +172,7 @@ def test_incremental_refresh_equals_batch_and_is_resumable(spark):
     # made-up rows loaded over three days; the late sale on day 3 moves customer 1's cohort earlier
     def row(inv, ts, cust, loaded, qty=1):
         return (inv, "85123", "MUG", qty, ts, Decimal("2.000"), cust, "UK", "f", loaded)
-    schema = RAW_SCHEMA.add("source_file", "string").add("loaded_at", "timestamp_ntz")
+    schema = StructType(list(RAW_SCHEMA.fields)).add("source_file", "string").add("loaded_at", "timestamp_ntz")
     d1, d2, d3 = (dt.datetime(2023, 5, d, 2) for d in (1, 2, 3))
     rows = [
         row("1", dt.datetime(2023, 4, 3), 1, d1), row("2", dt.datetime(2023, 4, 9), 2, d1),
