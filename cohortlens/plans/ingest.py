@@ -19,24 +19,30 @@ from cohortlens.sources.tables import RAW_COLUMNS, invoice_lines, landing_lines
 def write_partitions(df: DataFrame, path: str, partition: str) -> None:
     """Replace exactly the partitions present in ``df`` (others stay as they are).
 
-    Rows are first grouped by the partition value, so each delivered file becomes one
-    data file in its folder rather than one per task.
+    Rows are rebalanced by the partition value before the write, so a small delivered
+    file becomes one data file in its folder rather than one per task, while adaptive
+    execution splits a file that holds a large share of all rows over several tasks.
     """
-    (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    (df.hint("rebalance", partition).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
-def load_files(lines: DataFrame, raw_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse landing lines once; write typed rows and quarantined lines, each per file."""
+def load_files(lines: DataFrame, parsed_path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse landing lines once and write them, per file, as one table; return (loaded, rejected).
+
+    Loaded and quarantined lines of a file share its partition (the line text is kept only
+    for rejected lines), so one job writes both and a re-delivered file replaces both.
+    """
     parsed = L.parse_landing(lines)
     spark = lines.sparkSession
-    good, bad = L.loaded_rows(parsed), L.rejected_rows(parsed)
-    write_partitions(good, raw_path, "file_name")
-    write_partitions(bad, quarantine_path, "file_name")
+    stored = parsed.select(
+        "file_name", "line_no", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason", *RAW_COLUMNS,
+    )
+    write_partitions(stored, parsed_path, "file_name")
     files = lines.select("file_name").distinct()
-    loaded = read_parquet(spark, raw_path, good.schema).join(files, "file_name", "left_semi")
-    rejected = read_parquet(spark, quarantine_path, bad.schema).join(files, "file_name", "left_semi")
-    return loaded.select(*good.columns), rejected.select(*bad.columns)
+    table = read_parquet(spark, parsed_path, stored.schema).join(files, "file_name", "left_semi")
+    return L.loaded_rows(table), L.rejected_rows(table)
 
 
 def merge_into_raw(raw_path: str, rows: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def merge_into_raw(raw_path: str, rows: DataFrame) -> DataFrame:
 
 def load_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir, "load_landing_files")
-    loaded, _ = load_files(landing_lines(spark, source_dir), f"{ws}/landed", f"{ws}/quarantine")
+    loaded, _ = load_files(landing_lines(spark, source_dir), f"{ws}/landed")
     return loaded.select("file_name", "line_no", *RAW_COLUMNS)
 
 
@@ -69,5 +75,5 @@ def append_landing_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     base = invoice_lines(spark, source_dir).select(*RAW_COLUMNS, "source_file")
     # The nightly files already loaded: each of their partitions is (re)written.
     merge_into_raw(raw_path, base)
-    loaded, _ = load_files(landing_lines(spark, source_dir), f"{ws}/landed", f"{ws}/quarantine")
+    loaded, _ = load_files(landing_lines(spark, source_dir), f"{ws}/landed")
     return merge_into_raw(raw_path, loaded.withColumn("source_file", F.col("file_name")))
