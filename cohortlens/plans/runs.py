@@ -167,58 +167,151 @@ def batch_contributions(raw: DataFrame, batch_col: str = "loaded_at") -> DataFra
     )
 
 
-def _apply_batch(previous: DataFrame | None, contrib: DataFrame) -> DataFrame:
-    """Customer-month state after one batch, with cohort columns of every customer-month.
+_STATE_COLUMNS = ["customer_id", "activity_month", "monthly_revenue", "first_sale_ts"]
+_LOG_COLUMNS = ["_batch", "customer_id", "activity_month", "monthly_revenue", "cohort_month", "cohort_index"]
+CHUNK_DAYS = 32
 
-    Both the merge and the cohort window key on customer_id, so one hash repartition by
-    customer serves the aggregate and the window (a single shuffle per batch).
-    """
-    cols = ["customer_id", "activity_month", "monthly_revenue", "first_sale_ts"]
-    merged = contrib.select(*cols)
+
+def _merge_state(previous: DataFrame | None, contrib: DataFrame) -> DataFrame:
+    """Customer-month state (revenue so far, earliest sale in the month) after some batches."""
+    merged = contrib.select(*_STATE_COLUMNS)
     if previous is not None:
-        merged = previous.select(*cols).unionByName(merged)
-    state = merged.repartition("customer_id").groupBy("customer_id", "activity_month").agg(
+        merged = previous.select(*_STATE_COLUMNS).unionByName(merged)
+    return merged.groupBy("customer_id", "activity_month").agg(
         F.sum("monthly_revenue").cast("decimal(31,3)").alias("monthly_revenue"),
         F.min("first_sale_ts").alias("first_sale_ts"),
     )
+
+
+def _cohort_rows(state: DataFrame) -> DataFrame:
+    """The cohort table of a customer-month state: cohort month and index, cohort_index >= 0."""
     first_sale = F.min("first_sale_ts").over(Window.partitionBy("customer_id"))
-    return state.withColumn("cohort_month", H.month_start(first_sale)).withColumn(
+    cohort = H.month_start(first_sale)
+    return (
+        state.withColumn("cohort_month", cohort)
+        .withColumn("cohort_index", H.month_index(F.col("activity_month"), F.col("cohort_month")))
+        .where(F.col("cohort_index") >= 0)
+        .select("customer_id", "cohort_month", "activity_month", "monthly_revenue", "cohort_index")
+    )
+
+
+def _chunk_changes(previous: DataFrame | None, contrib: DataFrame) -> DataFrame:
+    """Rows each batch of a chunk restates: one row per customer-month whose values change.
+
+    A batch restates the months it adds revenue to, and - when it moves a customer's cohort
+    month (a first or an earlier sale) - every month of that customer, since every cohort
+    index changes. Only customers present in the chunk are read from the previous state.
+    Running values come from windows over each customer's batches, so no batch is applied
+    as a separate job.
+    """
+    base_batch = F.lit(None).cast("date")
+    events = contrib.select("_batch", *_STATE_COLUMNS)
+    if previous is not None:
+        touched = contrib.select("customer_id").distinct()
+        events = previous.join(touched, "customer_id", "left_semi").select(
+            base_batch.alias("_batch"), *_STATE_COLUMNS
+        ).unionByName(events)
+    events = events.repartition("customer_id")
+    by_batch = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("_batch"))
+    running = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Cohort month of each customer after each of its batches, and whether the batch moved it.
+    cohorts = (
+        events.groupBy("customer_id", "_batch").agg(F.min("first_sale_ts").alias("_sale"))
+        .withColumn("cohort_month", H.month_start(F.min("_sale").over(running)))
+        .withColumn("_before", F.lag("cohort_month").over(by_batch))
+        .withColumn("_moved", F.col("_batch").isNotNull()
+                    & ~F.col("cohort_month").eqNullSafe(F.col("_before")))
+        .where(F.col("_batch").isNotNull())
+        .select("customer_id", "_batch", "cohort_month", "_moved")
+    )
+    # Revenue of each customer-month after each batch that touches it.
+    month_running = Window.partitionBy("customer_id", "activity_month").orderBy(
+        F.asc_nulls_first("_batch")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    months = events.select(
+        "customer_id", "activity_month", F.col("_batch").alias("_seen"),
+        F.sum("monthly_revenue").over(month_running).cast("decimal(31,3)").alias("monthly_revenue"),
+    )
+    moved = cohorts.where("_moved").select("customer_id", "_batch", "cohort_month")
+    # Months a batch adds revenue to, for batches that keep the cohort month.
+    added = (
+        months.where(F.col("_seen").isNotNull())
+        .join(moved.select("customer_id", F.col("_batch").alias("_seen")), ["customer_id", "_seen"], "left_anti")
+        .join(cohorts.select("customer_id", F.col("_batch").alias("_seen"), "cohort_month"),
+              ["customer_id", "_seen"])
+        .select(F.col("_seen").alias("_batch"), "customer_id", "activity_month", "monthly_revenue",
+                "cohort_month")
+    )
+    # Every month known so far of a customer whose cohort month moved, at its latest revenue.
+    restated = (
+        moved.join(months, "customer_id")
+        .where(F.col("_seen").isNull() | (F.col("_seen") <= F.col("_batch")))
+        .groupBy("_batch", "customer_id", "activity_month")
+        .agg(
+            # the previous state (no batch) is older than every batch
+            F.max_by("monthly_revenue", F.coalesce(F.unix_date("_seen"), F.lit(-(1 << 30)))).alias("monthly_revenue"),
+            F.first("cohort_month").alias("cohort_month"),
+        )
+    )
+    return added.unionByName(restated).withColumn(
         "cohort_index", H.month_index(F.col("activity_month"), F.col("cohort_month"))
-    ).select(*cols, "cohort_month", "cohort_index")
+    ).select(*_LOG_COLUMNS)
+
 
+def _finished_chunks(spark: SparkSession, store: str) -> list[dt.date]:
+    """Last days of the chunks whose state snapshot was written completely, in order."""
+    ends = []
+    for name in list_dir_names(spark, f"{store}/state"):
+        if name.startswith("upto=") and path_exists(spark, f"{store}/state/{name}/_SUCCESS"):
+            ends.append(dt.date.fromisoformat(name[len("upto="):]))
+    return sorted(ends)
 
-def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at") -> DataFrame:
+
+def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at",
+                         chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """Apply ``raw`` batch by batch (one per calendar day of ``batch_col``, in order).
 
-    After batch d the version folder ``day=d`` holds every customer-month of the rows
-    loaded so far with its cohort month and index; the cohort table is the rows with
-    cohort_index >= 0. A finished batch (a version with a success marker) is skipped, so
-    a restart resumes after the last finished batch and re-applying a batch is harmless.
+    Batches are applied in chunks of up to ``chunk_days`` days, one Spark job per chunk.
+    For every batch the chunk writes the rows that batch restates to the change log
+    (``<store>/log/upto=<last day>``, column ``_batch``), then the customer-month state after
+    the chunk (``<store>/state/upto=<last day>``). The cohort table after any batch is the
+    latest logged row of each customer-month up to that batch (``cohort_table_as_of``).
+    A chunk whose state is written is finished: a restart resumes after the last finished
+    chunk and finished batches are never applied again.
     """
     spark = raw.sparkSession
     contributions = write_table(batch_contributions(raw, batch_col), f"{store}_batches",
                                 partition_by=("_batch",))
     days = [r["_batch"] for r in contributions.select("_batch").distinct().orderBy("_batch").collect()]
-    finished = set(list_dir_names(spark, store))
-    previous_path = None
-    for d in days:
-        name = f"day={d.isoformat()}"
-        path = f"{store}/{name}"
-        if name in finished and path_exists(spark, f"{path}/_SUCCESS"):
-            previous_path = path
-            continue
-        contrib = contributions.where(F.col("_batch") == F.lit(d))
-        previous = spark.read.parquet(previous_path) if previous_path else None
-        _apply_batch(previous, contrib).write.mode("overwrite").parquet(path)
-        previous_path = path
-    if previous_path is None:
+    finished = _finished_chunks(spark, store)
+    last = finished[-1] if finished else None
+    pending = [d for d in days if last is None or d > last]
+    state_path = f"{store}/state/upto={last.isoformat()}" if last else None
+    for i in range(0, len(pending), chunk_days):
+        group = pending[i:i + chunk_days]
+        end = group[-1].isoformat()
+        contrib = contributions.where(F.col("_batch").between(F.lit(group[0]), F.lit(group[-1])))
+        previous = spark.read.parquet(state_path) if state_path else None
+        _chunk_changes(previous, contrib).write.mode("overwrite").parquet(f"{store}/log/upto={end}")
+        state_path = f"{store}/state/upto={end}"
+        _merge_state(previous, contrib).write.mode("overwrite").parquet(state_path)
+    if state_path is None:
         return H.cohort_analysis(C.clean_transactions(raw.limit(0)))
-    return cohort_table_from_store(spark, previous_path)
+    return _cohort_rows(spark.read.parquet(state_path))
 
 
-def cohort_table_from_store(spark: SparkSession, version_path: str) -> DataFrame:
-    return spark.read.parquet(version_path).where(F.col("cohort_index") >= 0).select(
-        "customer_id", "cohort_month", "activity_month", "monthly_revenue", "cohort_index"
+def cohort_table_as_of(spark: SparkSession, store: str, day: dt.date) -> DataFrame:
+    """The stored cohort table after the batch of ``day``: the latest logged row per customer-month."""
+    logs = [f"{store}/log/upto={d.isoformat()}" for d in _finished_chunks(spark, store)]
+    if not logs:
+        raise ValueError(f"no finished batches in {store}")
+    log = spark.read.parquet(*logs).where(F.col("_batch") <= F.lit(day))
+    latest = log.groupBy("customer_id", "activity_month").agg(
+        F.max_by(F.struct("cohort_month", "monthly_revenue", "cohort_index"), "_batch").alias("_row")
+    )
+    return latest.where(F.col("_row.cohort_index") >= 0).select(
+        "customer_id", F.col("_row.cohort_month").alias("cohort_month"), "activity_month",
+        F.col("_row.monthly_revenue").alias("monthly_revenue"),
+        F.col("_row.cohort_index").alias("cohort_index"),
     )
 
 

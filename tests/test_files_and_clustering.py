@@ -181,11 +181,19 @@ def test_incremental_refresh_equals_batch_and_is_resumable(spark):
     ]
     raw = spark.createDataFrame(rows, schema)
     store = workspace(spark, "literal-rows", "incremental") + "/versions"
-    got = runs.refresh_cohort_table(raw, store)
+
+    def loaded_through(day):
+        upto = raw.where(F.col("loaded_at") < dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+        return sorted(H.cohort_analysis(C.clean_transactions(upto)).collect())
+
+    # a stop after the first batch: only day 1 has been loaded when the job first runs
+    first = runs.refresh_cohort_table(raw.where(F.col("loaded_at") < d2), store, chunk_days=2)
+    assert sorted(first.collect()) == loaded_through(d1.date())
+    got = runs.refresh_cohort_table(raw, store, chunk_days=2)   # resumes with days 2 and 3
     ref = H.cohort_analysis(C.clean_transactions(raw))
     assert sorted(got.collect()) == sorted(ref.collect())
-    again = runs.refresh_cohort_table(raw, store)  # every batch finished: re-applying changes nothing
+    for day in (d1.date(), d2.date(), d3.date()):
+        assert sorted(runs.cohort_table_as_of(spark, store, day).collect()) == loaded_through(day)
+    again = runs.refresh_cohort_table(raw, store, chunk_days=2)  # every batch finished: re-applying changes nothing
     assert sorted(again.collect()) == sorted(ref.collect())
-    day2 = runs.cohort_table_from_store(spark, f"{store}/day=2023-05-02").collect()
-    ref2 = H.cohort_analysis(C.clean_transactions(raw.where(F.col("loaded_at") < dt.datetime(2023, 5, 3)))).collect()
-    assert sorted(day2) == sorted(ref2)
+    assert sorted(runs.cohort_table_as_of(spark, store, d3.date()).collect()) == sorted(ref.collect())
