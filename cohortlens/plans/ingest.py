@@ -8,11 +8,13 @@ another name is another partition and stays.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.sources import landing as L
-from cohortlens.sources.storage import read_parquet, workspace
+from cohortlens.sources.storage import list_dir_names, read_parquet, workspace
 from cohortlens.sources.tables import RAW_COLUMNS, invoice_lines, landing_lines
 
 
@@ -45,6 +47,24 @@ def load_files(lines: DataFrame, parsed_path: str) -> tuple[DataFrame, DataFrame
     return L.loaded_rows(table), L.rejected_rows(table)
 
 
+def files_in_table(spark: SparkSession, path: str, partition: str) -> list[str]:
+    """Partition values of a table partitioned by ``partition``, from its folder names alone."""
+    prefix = f"{partition}="
+    return [unquote(n[len(prefix):]) for n in list_dir_names(spark, path) if n.startswith(prefix)]
+
+
+def add_new_files(raw_path: str, rows: DataFrame) -> DataFrame:
+    """Copy into the raw table only the source files it does not hold yet.
+
+    A delivered file never changes once it is in the raw table, so a nightly run writes only
+    the new files' partitions instead of the whole table again.
+    """
+    present = files_in_table(rows.sparkSession, raw_path, "source_file")
+    if present:
+        rows = rows.where(~F.col("source_file").isin(present))
+    return merge_into_raw(raw_path, rows)
+
+
 def merge_into_raw(raw_path: str, rows: DataFrame) -> DataFrame:
     """Merge rows (raw columns + source_file) into the raw table; a merged file replaces its rows."""
     write_partitions(rows.select(*RAW_COLUMNS, "source_file"), raw_path, "source_file")
@@ -73,7 +93,7 @@ def append_landing_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir, "append_landing_to_raw")
     raw_path = f"{ws}/raw"
     base = invoice_lines(spark, source_dir).select(*RAW_COLUMNS, "source_file")
-    # The nightly files already loaded: each of their partitions is (re)written.
-    merge_into_raw(raw_path, base)
+    # The files already delivered to invoice_lines: only those not in the raw table yet are copied.
+    add_new_files(raw_path, base)
     loaded, _ = load_files(landing_lines(spark, source_dir), f"{ws}/landed")
     return merge_into_raw(raw_path, loaded.withColumn("source_file", F.col("file_name")))

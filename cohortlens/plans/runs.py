@@ -336,7 +336,7 @@ def nightly_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ws = workspace(spark, source_dir, "nightly_segmentation")
     loaded, rejected = ingest.load_files(landing_lines(spark, source_dir), f"{ws}/landed")
-    ingest.merge_into_raw(f"{ws}/raw", invoice_lines(spark, source_dir).select(*RAW_COLUMNS, "source_file"))
+    ingest.add_new_files(f"{ws}/raw", invoice_lines(spark, source_dir).select(*RAW_COLUMNS, "source_file"))
     raw = ingest.merge_into_raw(f"{ws}/raw", loaded.withColumn("source_file", F.col("file_name")))
     stages = cohort_stages(raw, f"{ws}/cohort_run")
     rfm, z = _scaled_stage(stages["cleaned"], f"{ws}/segments")
