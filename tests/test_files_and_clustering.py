@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cohortlens.operators import clean as C
 from cohortlens.operators import clustering as K
 from cohortlens.operators import cohort as H
-from cohortlens.plans import runs
+from cohortlens.plans import ingest, runs
 from cohortlens.sources import files as X
 from cohortlens.sources import landing as L
 from cohortlens.sources.storage import workspace
@@ -197,3 +197,32 @@ def test_incremental_refresh_equals_batch_and_is_resumable(spark):
     again = runs.refresh_cohort_table(raw, store, chunk_days=2)  # every batch finished: re-applying changes nothing
     assert sorted(again.collect()) == sorted(ref.collect())
     assert sorted(runs.cohort_table_as_of(spark, store, d3.date()).collect()) == sorted(ref.collect())
+
+
+def test_raw_merge_adds_new_files_and_replaces_merged_ones(spark):
+    # made-up raw rows from three delivered files; one name needs escaping in a folder name
+    schema = StructType(list(RAW_SCHEMA.fields)).add("source_file", "string")
+
+    def row(inv, file, qty=1):
+        return (inv, "85123", "MUG", qty, dt.datetime(2023, 4, 3), Decimal("2.000"), 1, "UK", file)
+
+    base = spark.createDataFrame(
+        [row("1", "a.csv"), row("1", "a.csv"), row("2", "b 2023:05.csv"), row("3", "c.csv")], schema
+    )
+    raw_path = workspace(spark, "literal-rows", "raw_merge") + "/raw"
+    ingest.add_new_files(raw_path, base)
+    assert sorted(ingest.files_in_table(spark, raw_path, "source_file")) == ["a.csv", "b 2023:05.csv", "c.csv"]
+    # a later run sees one more file; the files already held are not copied again
+    grown = base.unionByName(spark.createDataFrame([row("4", "d.csv")], schema))
+    after = ingest.add_new_files(raw_path, grown)
+    assert sorted(after.collect()) == sorted(grown.collect())
+    assert sorted(ingest.add_new_files(raw_path, grown).collect()) == sorted(grown.collect())
+    # merging a file again replaces its rows; its resent copy under another name stays
+    redelivered = spark.createDataFrame([row("9", "c.csv", qty=5), row("9", "c-resent.csv", qty=5)], schema)
+    merged = ingest.merge_into_raw(raw_path, redelivered).collect()
+    by_file = {}
+    for r in merged:
+        by_file.setdefault(r["source_file"], []).append((r["invoice"], r["quantity"]))
+    assert by_file["c.csv"] == [("9", 5)] and by_file["c-resent.csv"] == [("9", 5)]
+    assert sorted(by_file["a.csv"]) == [("1", 1), ("1", 1)] and by_file["d.csv"] == [("4", 1)]
+    assert sorted(ingest.merge_into_raw(raw_path, redelivered).collect()) == sorted(merged)
