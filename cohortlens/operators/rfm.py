@@ -34,8 +34,18 @@ def invoice_totals(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def rfm_from_invoice_totals(totals: DataFrame) -> DataFrame:
-    """Customer features from per-invoice totals (also used by the streaming job)."""
+def snapshot_of(rows: DataFrame, ts: str) -> DataFrame:
+    """One row: the day after the latest ``ts`` of ``rows``, the reference time of Recency."""
+    return rows.agg((F.max(ts) + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+
+
+def rfm_from_invoice_totals(totals: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+    """Customer features from per-invoice totals (also used by the streaming job).
+
+    ``snapshot`` (one row, ``_snapshot``) defaults to the day after the latest invoice of
+    ``totals``; a caller holding the line rows passes it from them, a plain scan with a
+    partial max and no shuffle by key.
+    """
     per_customer = totals.groupBy("customer_id").agg(
         F.max("last_ts").alias("last_ts"),
         F.count_if(F.col("return_lines") == 0).alias("frequency"),
@@ -43,9 +53,8 @@ def rfm_from_invoice_totals(totals: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"),
         F.sum("return_lines").alias("return_lines"),
     )
-    snapshot = per_customer.agg(
-        (F.max("last_ts") + F.expr("INTERVAL 1 DAY")).alias("_snapshot")
-    )
+    if snapshot is None:
+        snapshot = snapshot_of(totals, "last_ts")
     monetary = F.col("revenue").cast("double")
     return with_scalar_row(per_customer, snapshot).select(
         "customer_id",
@@ -58,7 +67,7 @@ def rfm_from_invoice_totals(totals: DataFrame) -> DataFrame:
 
 def rfm_features(cleaned: DataFrame) -> DataFrame:
     """Recency (whole days to snapshot), Frequency, Monetary, ReturnRate per customer."""
-    return rfm_from_invoice_totals(invoice_totals(cleaned))
+    return rfm_from_invoice_totals(invoice_totals(cleaned), snapshot_of(cleaned, "invoice_date"))
 
 
 def rfm_log_features(rfm: DataFrame) -> DataFrame:
