@@ -156,8 +156,9 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def confirm_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids have no size bound, so they are never broadcast.
     sets = stage(
-        docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets",
     )
     both = (

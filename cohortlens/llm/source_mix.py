@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cohortlens.llm.ngram_classifier import NgramModel, chances, fit_ngram_model
 from cohortlens.llm.stages import documents, stage
@@ -113,7 +114,7 @@ def with_rates(rows: DataFrame, steps: Sequence[np.ndarray], least: float = 0.0)
             if batch.num_rows:
                 yield batch.append_column("rate", pa.array(_rates(_matrix(batch), steps, least)))
 
-    return rows.mapInArrow(add, rows.schema.add("rate", "double"))
+    return rows.mapInArrow(add, StructType([*rows.schema, StructField("rate", DoubleType())]))
 
 
 def copies(rate: str, doc_id: str):
