@@ -58,15 +58,18 @@ hits AS (
         FROM docs, (SELECT DISTINCT size FROM windows) s,
              LATERAL (SELECT unnest(generate_series(1, len(words) - s.size + 1)) AS i))
   JOIN windows USING (size, part)
+),
+covered AS (
+  SELECT doc_id, count(DISTINCT place) AS n_hit
+  FROM (SELECT doc_id, unnest(generate_series(i, i + size - 1)) AS place FROM hits) GROUP BY doc_id
+),
+found AS (
+  SELECT doc_id, count(*) AS n_items, string_agg(id, ',' ORDER BY id) AS ids
+  FROM (SELECT DISTINCT doc_id, CAST(item_id AS VARCHAR) AS id FROM hits) GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words,
-       (SELECT count(DISTINCT at) FROM (SELECT unnest(generate_series(h.i, h.i + h.size - 1)) AS at
-                                        FROM hits h WHERE h.doc_id = docs.doc_id)) AS n_hit,
-       (SELECT count(DISTINCT item_id) FROM hits h WHERE h.doc_id = docs.doc_id) AS n_items,
-       sha256(coalesce((SELECT string_agg(id, ',' ORDER BY id) FROM
-         (SELECT DISTINCT CAST(item_id AS VARCHAR) AS id FROM hits h WHERE h.doc_id = docs.doc_id)), '')) AS items_sha256,
-       EXISTS (SELECT 1 FROM hits h WHERE h.doc_id = docs.doc_id) AS contaminated
-FROM docs
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(ids, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN covered USING (doc_id) LEFT JOIN found USING (doc_id)
 """
 
 

@@ -34,7 +34,7 @@ from cohortlens.llm.wordscan import LOWER, NOT_SPACE, Texts, Words, find_words,
 
 DEPTH = 5
 #: Entries of a table that a task holds at a time.
-SLICE_ROWS = 8_000_000
+SLICE_ROWS = 4_000_000
 #: Byte runs that are weighed together, about; and distinct entries that a task gathers before it passes them on.
 GROUP_RUNS, GATHERED = 250_000, 4_000_000
 END = 10

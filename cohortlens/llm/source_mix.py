@@ -4,7 +4,7 @@ A classifier trained on the labelled documents gives every document its chance t
 each domain, so a document counts for several domains in part. Each document then gets a
 rate: how often it appears in the mixed corpus. The rates minimise the squared relative
 error between the expected tokens of each domain and their targets, by projected gradient
-steps from a rate of 1 for all, so they stay as close to 1 as the targets allow.
+steps from a rate of 1 for all, scaled for each domain, so they stay as close to 1 as the targets allow.
 
 A step only needs the total of each domain. Rates are never stored: a document's rate
 follows from its chances and the short list of steps taken so far, so each step is one pass
@@ -16,7 +16,7 @@ document are mixed each on their own. With an empty table the result is empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,22 +64,23 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("domains").flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def domain_totals(rows: DataFrame, steps: Sequence[np.ndarray], least: float) -> np.ndarray:
-    """Expected tokens of each domain under the rates that follow from ``steps``."""
+def _added_up(rows: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of the few numbers that ``of(n_tokens, domains)`` gives for a batch."""
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0.0
-        for batch in batches:
-            if batch.num_rows:
-                domains = _matrix(batch)
-                total = total + (batch.column("n_tokens").to_numpy() * _rates(domains, steps, least)) @ domains
-        for domain, tokens in enumerate(np.atleast_1d(total) if np.ndim(total) else ()):
+        parts = [of(batch.column("n_tokens").to_numpy(), _matrix(batch)) for batch in batches if batch.num_rows]
+        if parts:
+            total = np.sum(parts, axis=0).ravel()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([domain], pa.int32()), pa.array([float(tokens)])], names=["domain", "tokens"]
-            )
+                [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total.astype(float))], names=["place", "total"])
 
-    found = rows.select("n_tokens", "domains").mapInArrow(add_up, "domain int, tokens double")
-    return np.array([x.tokens for x in found.groupBy("domain").agg(F.sum("tokens").alias("tokens")).orderBy("domain").collect()])
+    found = rows.select("n_tokens", "domains").mapInArrow(add_up, "place int, total double")
+    return np.array([x.total for x in found.groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect()])
+
+
+def domain_totals(rows: DataFrame, steps: Sequence[np.ndarray], least: float) -> np.ndarray:
+    """Expected tokens of each domain under the rates that follow from ``steps``."""
+    return _added_up(rows, lambda tokens, domains: (tokens * _rates(domains, steps, least)) @ domains)
 
 
 def fit_rates(rows: DataFrame, targets: Sequence[float], least: float = 0.0) -> list[np.ndarray]:
@@ -92,7 +93,10 @@ def fit_rates(rows: DataFrame, targets: Sequence[float], least: float = 0.0) ->
     now = domain_totals(rows, [], least)
     if not now.sum():
         return []
-    share = np.maximum(now / now.sum(), 1e-9)
+    share = now / now.sum()
+    # How far a step of one in each domain moves the totals; steps are scaled by its inverse.
+    moved = _added_up(rows, lambda tokens, domains: (domains * tokens[:, None]).T @ domains).reshape(len(now), -1)
+    scale = np.linalg.pinv(moved / now.sum())
     weights = np.asarray(targets, float) / np.sum(targets)
     total = now.sum() * (max(1.0, (share / np.maximum(weights, 1e-9)).max()) if least >= 1 else 1.0)
     steps: list[np.ndarray] = []
@@ -100,8 +104,7 @@ def fit_rates(rows: DataFrame, targets: Sequence[float], least: float = 0.0) ->
         error = (now - weights * total) / now.sum()
         if np.abs(error).max() <= TOLERANCE * weights.max():
             break
-        # With this scaling no step overshoots, whatever the number of documents.
-        steps.append(error / share)
+        steps.append(scale @ error)
         now = domain_totals(rows, steps, least) if len(steps) < STEPS else now
     return steps
 
