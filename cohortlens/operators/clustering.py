@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -41,7 +42,6 @@ FIXED_CENTROIDS = (
 )
 MAX_ROUNDS = 300
 SAMPLE_SIZE = 4000
-SEED_SAMPLE_SIZE = 20000
 
 
 # ---------------------------------------------------------------- fixed centroids
@@ -195,37 +195,54 @@ def lloyd_many(points: DataFrame, starts: list[np.ndarray], cols: Sequence[str]
     ]
 
 
-def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    n = len(sample)
-    centers = [sample[rng.integers(n)]]
-    d2 = ((sample - centers[0]) ** 2).sum(1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centers.append(sample[idx])
-        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(1))
-    return np.array(centers)
-
-
-def seed_sample(points: DataFrame, cols: Sequence[str], n_points: int, seed: int,
-                size: int = SEED_SAMPLE_SIZE) -> np.ndarray:
-    """A uniform sample of at most about ``size`` points (bounded, whatever the data size)."""
-    fraction = min(1.0, 1.2 * size / max(n_points, 1))
-    rows = points.select(*cols).sample(False, fraction, seed).collect()
-    return np.array([[float(r[c]) for c in cols] for r in rows], dtype=np.float64)
+def _start_race(models: Sequence[np.ndarray], seed: int, step: int, cols: Sequence[str]):
+    """Per start, the point of a partition that wins a race in which far points run faster."""
+    def race(batches):
+        task = TaskContext.get()
+        rng = np.random.default_rng((seed, step, task.partitionId() if task else 0))
+        best: dict[int, tuple[float, list[float]]] = {}
+        for batch in batches:
+            x = batch[list(cols)].to_numpy(dtype=np.float64)
+            if not len(x):
+                continue
+            for m, centres in enumerate(models):
+                far = np.full(len(x), np.inf if len(centres) else 1.0)
+                for c in centres:
+                    far = np.minimum(far, ((x - c) ** 2).sum(1))
+                # The first of exponential clocks rings for each point as often as its rate says.
+                clock = rng.exponential(size=len(x)) / np.maximum(far, 1e-300)
+                i = int(clock.argmin())
+                if m not in best or clock[i] < best[m][0]:
+                    best[m] = (float(clock[i]), x[i].tolist())
+        yield pd.DataFrame(
+            [(m, clock, point) for m, (clock, point) in best.items()], columns=["model", "clock", "point"]
+        ).astype({"model": "int32", "clock": "float64"})
+    return race
+
+
+def kmeanspp_starts(points: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int) -> list[np.ndarray]:
+    """One k-means++ start per entry of ``ks``, drawn from all points.
+
+    Each job draws the next centre of every start, with a chance in proportion to the squared
+    distance from its centres so far; a partition sends one point per start.
+    """
+    x = points.select(*cols)
+    starts = [np.empty((0, len(cols))) for _ in ks]
+    for step in range(max(ks, default=0)):
+        open_ = [m for m, k in enumerate(ks) if k > step]
+        drawn = x.mapInPandas(
+            _start_race([starts[m] for m in open_], seed, step, cols), "model int, clock double, point array<double>"
+        ).groupBy("model").agg(F.min_by("point", "clock").alias("point")).collect()
+        for r in drawn:
+            starts[open_[r["model"]]] = np.vstack([starts[open_[r["model"]]], r["point"]])
+    return starts
 
 
 def kmeans_fit(points: DataFrame, ks: Sequence[int], restarts: int = 10, seed: int = 42,
                cols: Sequence[str] = Z_COLUMNS, max_rounds: int = MAX_ROUNDS) -> dict[int, list[dict]]:
     """k-means++ starts (``restarts`` per k) refined together; all fits per k, best first."""
-    n = points.count()
-    sample = seed_sample(points, cols, n, seed)
-    starts, owners = [], []
-    for k in ks:
-        for r in range(restarts):
-            rng = np.random.default_rng(seed + 1000 * k + r)
-            starts.append(_kmeanspp(sample, k, rng))
-            owners.append(k)
+    owners = [k for k in ks for _ in range(restarts)]
+    starts = kmeanspp_starts(points, cols, owners, seed)
     fits = lloyd_many(points, starts, cols, max_rounds)
     out: dict[int, list[dict]] = {}
     for k, f in zip(owners, fits):

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 from cohortlens.operators import clean as C
 from cohortlens.operators import segments as S
 from cohortlens.sources import files as X
-from cohortlens.sources.storage import workspace
+from cohortlens.sources.storage import workspace, write_table
 from cohortlens.sources.tables import CLEANED_SCHEMA, invoice_lines
 
 RETENTION_SCHEMA = StructType([
@@ -64,10 +64,11 @@ def enrich_segment_file(spark: SparkSession, segment_file: str, out_path: str) -
     seg = X.read_csv(spark, segment_file, SEGMENT_FILE_SCHEMA)
     enriched = S.enriched_segments(seg)
     written = export_segments(enriched, out_path)
+    risk = written.groupBy("risk_highlight").agg(F.count(F.lit(1)).alias("customers"))
     return {
         "enriched": written,
-        "tier_counts": S.tier_counts(written),
-        "risk_counts": written.groupBy("risk_highlight").agg(F.count(F.lit(1)).alias("customers")),
+        "tier_counts": write_table(S.tier_counts(written), f"{out_path}_tier_counts"),
+        "risk_counts": write_table(risk, f"{out_path}_risk_counts"),
     }
 
 

@@ -23,7 +23,8 @@ FIELDS = 8
 _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INT = r"^[+-]?[0-9]+$"
 _PRICE = r"^[+-]?[0-9]+(\.[0-9]{1,3})?$"
-_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+_WHOLE = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 
 REASONS = ("field_count", "quantity", "price", "invoice_date")
 
@@ -42,7 +43,7 @@ def _timestamp(text: Column) -> Column:
 
 def parse_landing(lines: DataFrame) -> DataFrame:
     """All data lines (not line 1, not empty) with their parsed fields and a reject reason."""
-    line = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.regexp_replace(F.col("line"), r"\r\z", "")
     data = (
         lines.withColumn("_line", line)
         .where((F.col("line_no") != 1) & (F.col("_line") != ""))
@@ -65,7 +66,7 @@ def parse_landing(lines: DataFrame) -> DataFrame:
         .when(~F.col("_price").rlike(_PRICE) | p_dec.isNull(), F.lit("price"))
         .when((F.col("_invoice_date") != "") & d_ts.isNull(), F.lit("invoice_date"))
     )
-    whole = cust_num.isNotNull() & (cust_num == F.floor(cust_num))
+    whole = F.col("_customer_id").rlike(_WHOLE)
     return parsed.select(
         "file_name", "line_no", "line", reason.alias("reason"),
         F.col("_invoice").alias("invoice"),

@@ -9,12 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("invoice_lines", "landing_lines", "customer_accounts")
-
-
-def data_dir(scale: str = "sf0.001") -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+from retail_tables import TABLES, data_dir
 
 
 @pytest.fixture(scope="session")

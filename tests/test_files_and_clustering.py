@@ -23,7 +23,7 @@ from cohortlens.sources import files as X
 from cohortlens.sources import landing as L
 from cohortlens.sources.storage import workspace
 from cohortlens.sources.tables import CLEANED_SCHEMA, RAW_SCHEMA, landing_lines
-from conftest import data_dir
+from retail_tables import data_dir
 
 
 def _brute_parse(line_no, text):
@@ -226,3 +226,21 @@ def test_raw_merge_adds_new_files_and_replaces_merged_ones(spark):
     assert by_file["c.csv"] == [("9", 5)] and by_file["c-resent.csv"] == [("9", 5)]
     assert sorted(by_file["a.csv"]) == [("1", 1), ("1", 1)] and by_file["d.csv"] == [("4", 1)]
     assert sorted(ingest.merge_into_raw(raw_path, redelivered).collect()) == sorted(merged)
+
+
+def test_landing_seconds_returns_and_customer_numbers(spark):
+    # Made-up lines: a second that no clock shows, two carriage returns, and a number that is not whole.
+    line = "1,A,B,1,2023-01-02 10:00:{},1.5,{},UK{}"
+    lines = [line.format("60", "7", ""), line.format("59", "7.0", "\r\r"), line.format("00", "26383.00000000001", "\r")]
+    frame = spark.createDataFrame([("f", k + 2, x) for k, x in enumerate(lines)], "file_name string, line_no int, line string")
+    got = {r.line_no: r for r in L.parse_landing(frame).collect()}
+    assert got[2].reason == "invoice_date"
+    assert (got[3].customer_id, got[3].country) == (7, "UK\r")
+    assert (got[4].customer_id, got[4].country) == (None, "UK")
+
+
+def test_starts_come_from_all_points(spark):
+    points = spark.range(30_000).selectExpr("double(id) AS a", "double(id % 7) AS b")
+    starts = K.kmeanspp_starts(points, ["a", "b"], [3] * 40, seed=1)
+    assert all(s.shape == (3, 2) for s in starts)
+    assert max(s[:, 0].max() for s in starts) > 29_000 and min(s[:, 0].min() for s in starts) < 1_000
