@@ -32,8 +32,11 @@ from cohortlens.llm.wordscan import NOT_SPACE, find_words, text_slices
 #: Target share of tokens of low-quality (label 0) and high-quality (label 1) text.
 QUALITY_TARGETS = (0.1, 0.9)
 STEPS = 60
-#: Relative error of every domain total at which the fit is done.
+#: Error of every domain total, as a share of all tokens, at which the fit is done.
 TOLERANCE = 1e-4
+#: The fit also ends where a step leaves more than this part of the error: with a least rate
+#: some targets can only be approached.
+LEAST_GAIN = 0.95
 
 
 def with_domains(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
@@ -100,10 +103,13 @@ def fit_rates(rows: DataFrame, targets: Sequence[float], least: float = 0.0) ->
     weights = np.asarray(targets, float) / np.sum(targets)
     total = now.sum() * (max(1.0, (share / np.maximum(weights, 1e-9)).max()) if least >= 1 else 1.0)
     steps: list[np.ndarray] = []
+    last = np.inf
     while len(steps) < STEPS:
-        error = (now - weights * total) / now.sum()
-        if np.abs(error).max() <= TOLERANCE * weights.max():
+        error = (now - weights * total) / total
+        size = np.abs(error).max()
+        if size <= TOLERANCE or size > LEAST_GAIN * last:
             break
+        last = size
         steps.append(scale @ error)
         now = domain_totals(rows, steps, least) if len(steps) < STEPS else now
     return steps
