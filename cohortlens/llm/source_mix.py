@@ -34,9 +34,6 @@ QUALITY_TARGETS = (0.1, 0.9)
 STEPS = 60
 #: Error of every domain total, as a share of all tokens, at which the fit is done.
 TOLERANCE = 1e-4
-#: The fit also ends where a step leaves more than this part of the error: with a least rate
-#: some targets can only be approached.
-LEAST_GAIN = 0.95
 
 
 def with_domains(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
@@ -91,7 +88,8 @@ def fit_rates(rows: DataFrame, targets: Sequence[float], least: float = 0.0) ->
 
     ``rows`` has n_tokens and domains. No rate falls below ``least``. With a least rate of 0
     the size of the corpus stays as it is; with 1 or more nothing is dropped, and the corpus
-    grows until the domain that is furthest above its target fits.
+    grows until the domain that is furthest above its target fits. Documents that count for
+    several domains then let the targets be approached, not always met.
     """
     now = domain_totals(rows, [], least)
     if not now.sum():
@@ -103,13 +101,10 @@ def fit_rates(rows: DataFrame, targets: Sequence[float], least: float = 0.0) ->
     weights = np.asarray(targets, float) / np.sum(targets)
     total = now.sum() * (max(1.0, (share / np.maximum(weights, 1e-9)).max()) if least >= 1 else 1.0)
     steps: list[np.ndarray] = []
-    last = np.inf
     while len(steps) < STEPS:
         error = (now - weights * total) / total
-        size = np.abs(error).max()
-        if size <= TOLERANCE or size > LEAST_GAIN * last:
+        if np.abs(error).max() <= TOLERANCE:
             break
-        last = size
         steps.append(scale @ error)
         now = domain_totals(rows, steps, least) if len(steps) < STEPS else now
     return steps
