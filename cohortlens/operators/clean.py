@@ -107,6 +107,15 @@ def revenue_by_return(cleaned: DataFrame) -> DataFrame:
     ).select("is_return", "lines", "revenue", "net_revenue")
 
 
+def country_revenue(cleaned: DataFrame) -> DataFrame:
+    """Per country: exact net revenue, distinct customers and the share of lines that are returns."""
+    return cleaned.groupBy("country").agg(
+        F.sum("line_revenue").cast("decimal(31,3)").alias("net_revenue"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.avg("is_return").alias("return_rate"),
+    )
+
+
 def admin_codes_left(cleaned: DataFrame) -> DataFrame:
     """One row: distinct administrative stock codes still present (expected 0)."""
     return (
@@ -157,6 +166,12 @@ SELECT is_return, count(*) AS lines,
        CAST(sum(sum(line_revenue)) OVER () AS DECIMAL(31,3)) AS net_revenue
 FROM cleaned GROUP BY is_return"""
 
+COUNTRY_REVENUE_SQL = f"""
+WITH {CLEANED_CTE_SQL}
+SELECT country, CAST(sum(line_revenue) AS DECIMAL(31,3)) AS net_revenue,
+       count(DISTINCT customer_id) AS customers, avg(is_return) AS return_rate
+FROM cleaned GROUP BY country"""
+
 RFM_SOURCE_SQL = f"""
 WITH {CLEANED_CTE_SQL}
 SELECT customer_id, invoice, invoice_date, quantity, price, line_revenue, is_return, country

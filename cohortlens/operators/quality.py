@@ -1,7 +1,7 @@
 """Data-quality checks and dataset targets, returned as rows instead of printed.
 
-Every check is one aggregate over the table it inspects; the five checks become five
-rows of (check, observed, expected, ok). A failed check is reported, never raised.
+Each table is aggregated once for all of its checks, and the one row of results is then
+turned into rows of (check, observed, expected, ok). A failed check is reported, never raised.
 """
 
 from __future__ import annotations
@@ -16,22 +16,16 @@ from cohortlens.operators import clean as C
 from cohortlens.operators import cohort as H
 from cohortlens.operators.cohort import ACTIVITY_CTE_SQL
 from cohortlens.operators.clean import _ADMIN_SQL
+from cohortlens.operators.quantiles import with_scalar_row
 
 
-def _rows(observed: list[tuple[str, DataFrame]], expected: dict, value_type: str, key: str) -> DataFrame:
-    """Stack one-row 'observed' frames into (key, observed, expected, ok) rows."""
-    frames = []
-    for name, one in observed:
-        exp = expected.get(name)
-        exp_col = F.lit(None).cast(value_type) if exp is None else F.lit(exp).cast(value_type)
-        frames.append(one.select(
-            F.lit(name).alias(key), F.col("observed").cast(value_type).alias("observed"),
-            exp_col.alias("expected"),
-        ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumn("ok", F.col("observed") == F.col("expected"))
+def _rows(observed: DataFrame, expected: dict, value_type: str, key: str) -> DataFrame:
+    """Turn a one-row frame of observed values into (key, observed, expected, ok) rows."""
+    pairs = [F.struct(
+        F.lit(name).alias(key), F.col(name).cast(value_type).alias("observed"),
+        F.lit(expected.get(name)).cast(value_type).alias("expected"),
+    ) for name in observed.columns]
+    return observed.select(F.inline(F.array(*pairs))).withColumn("ok", F.col("observed") == F.col("expected"))
 
 
 def dq_checks(raw: DataFrame, cleaned: DataFrame | None = None, cohort: DataFrame | None = None,
@@ -43,17 +37,19 @@ def dq_checks(raw: DataFrame, cleaned: DataFrame | None = None, cohort: DataFram
     cleaned = C.clean_transactions(raw) if cleaned is None else cleaned
     cohort = H.cohort_analysis(cleaned) if cohort is None else cohort
     retention = H.cohort_retention(cohort) if retention is None else retention
-    checks = [
-        ("double_space_descriptions",
-         cleaned.agg(F.count_if(F.col("description").contains("  ")).alias("observed"))),
-        ("null_invoice_date", raw.agg(F.count_if(F.col("invoice_date").isNull()).alias("observed"))),
-        ("admin_codes_left", cleaned.where(is_admin_code(F.col("stock_code")))
-         .agg(F.countDistinct("stock_code").alias("observed"))),
-        ("negative_cohort_index", cohort.agg(F.count_if(F.col("cohort_index") < 0).alias("observed"))),
-        ("index0_not_100", retention.where((F.col("cohort_index") == 0) & (F.col("retention_rate_pct") != 100))
-         .agg(F.countDistinct("retention_rate_pct").alias("observed"))),
-    ]
-    return _rows(checks, {name: 0 for name, _ in checks}, "bigint", "check")
+    index = F.col("cohort_index")
+    off = (index == 0) & (F.col("retention_rate_pct") != 100)
+    observed = cleaned.agg(
+        F.count_if(F.col("description").contains("  ")).alias("double_space_descriptions"),
+        F.count_distinct(F.when(is_admin_code(F.col("stock_code")), F.col("stock_code"))).alias("admin_codes_left"),
+    )
+    observed = with_scalar_row(observed, raw.agg(F.count_if(F.col("invoice_date").isNull()).alias("null_invoice_date")))
+    # The grid counts every row of the cohort table once.
+    observed = with_scalar_row(observed, retention.agg(
+        F.coalesce(F.sum(F.when(index < 0, F.col("active_customers"))), F.lit(0)).alias("negative_cohort_index"),
+        F.count_distinct(F.when(off, F.col("retention_rate_pct"))).alias("index0_not_100"),
+    ))
+    return _rows(observed, {name: 0 for name in observed.columns}, "bigint", "check")
 
 
 TARGET_NAMES = (
@@ -66,8 +62,6 @@ def dataset_targets(raw: DataFrame, targets: dict | None = None) -> DataFrame:
     """Headline counts and revenues against operator-supplied targets (null when not given)."""
     targets = {k: Decimal(str(v)) for k, v in (targets or {}).items()}
     cleaned = C.clean_transactions(raw)
-    cohort = H.cohort_analysis(cleaned)
-    retention = H.cohort_retention(cohort)
     sale, ret = F.col("is_return") == 0, F.col("is_return") == 1
     rev = F.col("line_revenue")
     zero = F.lit(0).cast("decimal(31,3)")
@@ -81,14 +75,9 @@ def dataset_targets(raw: DataFrame, targets: dict | None = None) -> DataFrame:
     )
     r = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
                 F.count_if(F.col("customer_id").isNull()).alias("raw_null_customer"))
-    observed = [
-        ("raw_rows", r.select(F.col("raw_rows").alias("observed"))),
-        ("raw_null_customer", r.select(F.col("raw_null_customer").alias("observed"))),
-        *[(n, c.select(F.col(n).alias("observed"))) for n in
-          ("cleaned_rows", "sale_lines", "return_lines", "sale_revenue", "return_revenue", "net_revenue")],
-        ("cohort_rows", cohort.agg(F.count(F.lit(1)).alias("observed"))),
-        ("retention_rows", retention.agg(F.count(F.lit(1)).alias("observed"))),
-    ]
+    grid = H.cohort_counts(H.cohort_analysis(cleaned)).agg(
+        F.coalesce(F.sum("active_customers"), F.lit(0)).alias("cohort_rows"), F.count(F.lit(1)).alias("retention_rows"))
+    observed = with_scalar_row(with_scalar_row(c, r), grid).select(*TARGET_NAMES)
     return _rows(observed, targets, "decimal(31,3)", "target")
 
 

@@ -8,6 +8,7 @@ its bar bins from one min/max aggregate broadcast back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -130,6 +131,18 @@ def champions_page(champions: DataFrame, page: int, page_size: int = PAGE_SIZE)
     ).orderBy("position")
 
 
+def champions_search(champions: DataFrame, conditions: Sequence[str], order: Sequence[tuple[str, bool]],
+                     path: str) -> DataFrame:
+    """The rows of the action list that meet all conditions, with their place in the chosen order.
+
+    Conditions are SQL expressions over the list's columns; ``order`` names columns and
+    whether each ascends. Equal rows follow the customer number.
+    """
+    found = champions.where(" AND ".join(f"({x})" for x in conditions) or "true")
+    by = [F.asc(c) if ascending else F.desc(c) for c, ascending in order]
+    return global_row_number(found, [*by, F.asc("customer_id")], path, "place").select("place", *champions.columns)
+
+
 def champions_contacts(champions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Action list with contact details of each champion's account (left join by customer)."""
     contacts = accounts.select(
@@ -220,6 +233,9 @@ champions AS (
 CHAMPIONS_LIST_SQL = f"WITH {CHAMPIONS_CTE_SQL}\nSELECT * FROM champions"
 CHAMPIONS_PAGE_SQL = f"""WITH {CHAMPIONS_CTE_SQL}
 SELECT * FROM champions WHERE position BETWEEN 16 AND 30 ORDER BY position"""
+CHAMPIONS_SEARCH_SQL = f"""WITH {CHAMPIONS_CTE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY recency DESC, monetary DESC, customer_id) AS INTEGER) AS place, *
+FROM champions WHERE frequency >= 5 AND recency > 30"""
 CHAMPIONS_CONTACTS_SQL = rf"""WITH {CHAMPIONS_CTE_SQL}
 SELECT c.position, c.customer_id, c.priority_tier, c.monetary, a.company_name, a.contact_name,
        lower(regexp_replace(a.email, '^[ \t\n\r\f\p{{Z}}]+|[ \t\n\r\f\p{{Z}}]+$', '', 'g')) AS email,

@@ -65,11 +65,12 @@ def stored_retention(spark: SparkSession, source_dir: str, job: str) -> DataFram
     return write_table(retention_table(spark, source_dir), f"{workspace(spark, source_dir, job)}/retention")
 
 
-def fixed_assignment(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame]:
-    """(scaled features, fixed-centroid assignment), both written once for reuse."""
-    z = scaled(spark, source_dir, job)
-    a = write_table(K.assign(z), f"{workspace(spark, source_dir, job)}/fixed_assignment")
-    return z, a
+def fixed_assignment(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(customer features, scaled features, fixed-centroid assignment), each written once for reuse."""
+    ws = workspace(spark, source_dir, job)
+    rfm = stored_features(spark, source_dir, job)
+    z = write_table(R.scaled_features(R.rfm_log_features(rfm)), f"{ws}/scaled_features")
+    return rfm, z, write_table(K.assign(z), f"{ws}/fixed_assignment")
 
 
 # ---------------------------------------------------------------- import and cleaning
@@ -104,6 +105,10 @@ def clean_transactions(spark, source_dir):
     return stored
 
 
+def country_revenue(spark, source_dir):
+    return C.country_revenue(cleaned(spark, source_dir))
+
+
 def revenue_by_return(spark, source_dir):
     return C.revenue_by_return(cleaned(spark, source_dir))
 
@@ -165,6 +170,11 @@ def cohort_slice(spark, source_dir):
     return H.cohort_slice(stored_retention(spark, source_dir, "cohort_slice"))
 
 
+def cohort_lifetime_value(spark, source_dir):
+    path = f"{workspace(spark, source_dir, 'cohort_lifetime_value')}/cells"
+    return H.lifetime_value(write_table(H.revenue_cells(cohort_table(spark, source_dir)), path))
+
+
 def retention_matrix(spark, source_dir):
     return H.retention_matrix(retention_table(spark, source_dir))
 
@@ -291,6 +301,16 @@ def champions_page(spark, source_dir, page: int = 1):
     return P.champions_page(champions(spark, source_dir, "champions_page"), page)
 
 
+#: Champions worth a call: regular buyers that have been silent for a month.
+SILENT_REGULARS = ("frequency >= 5", "recency > 30")
+LONGEST_SILENCE_FIRST = (("recency", False), ("monetary", False), ("customer_id", True))
+
+
+def champions_search(spark, source_dir, conditions=SILENT_REGULARS, order=LONGEST_SILENCE_FIRST):
+    path = f"{workspace(spark, source_dir, 'champions_search')}/found"
+    return P.champions_search(champions(spark, source_dir, "champions_search"), conditions, order, path)
+
+
 def champions_contacts(spark, source_dir):
     return P.champions_contacts(
         champions(spark, source_dir, "champions_contacts"), customer_accounts(spark, source_dir)
@@ -313,39 +333,38 @@ def fixed_centroid_inertia(spark, source_dir):
 
 
 def lloyd_step(spark, source_dir):
-    z, a = fixed_assignment(spark, source_dir, "lloyd_step")
+    _, z, a = fixed_assignment(spark, source_dir, "lloyd_step")
     return K.lloyd_update(z, a)
 
 
 def cluster_profile(spark, source_dir):
-    _, a = fixed_assignment(spark, source_dir, "cluster_profile")
-    return K.cluster_profile(a, stored_features(spark, source_dir, "cluster_profile"))
+    rfm, _, a = fixed_assignment(spark, source_dir, "cluster_profile")
+    return K.cluster_profile(a, rfm)
 
 
 def cluster_labels(spark, source_dir):
-    _, a = fixed_assignment(spark, source_dir, "cluster_labels")
-    rfm = stored_features(spark, source_dir, "cluster_labels")
+    rfm, _, a = fixed_assignment(spark, source_dir, "cluster_labels")
     return K.cluster_labels(K.cluster_profile(a, rfm), R.population_medians(rfm))
 
 
 def problem_clusters(spark, source_dir):
-    _, a = fixed_assignment(spark, source_dir, "problem_clusters")
-    return K.problem_clusters(a, stored_features(spark, source_dir, "problem_clusters"))
+    rfm, _, a = fixed_assignment(spark, source_dir, "problem_clusters")
+    return K.problem_clusters(a, rfm)
 
 
 def silhouette_exact(spark, source_dir):
-    z, a = fixed_assignment(spark, source_dir, "silhouette_exact")
+    _, z, a = fixed_assignment(spark, source_dir, "silhouette_exact")
     return K.silhouette_exact(z.join(a.select("customer_id", "cluster"), "customer_id"),
                               len(K.FIXED_CENTROIDS))
 
 
 def sampled_silhouette(spark, source_dir):
-    z, a = fixed_assignment(spark, source_dir, "sampled_silhouette")
+    _, z, a = fixed_assignment(spark, source_dir, "sampled_silhouette")
     return K.sampled_silhouette(z.join(a.select("customer_id", "cluster"), "customer_id"),
                                 K.FIXED_CENTROIDS)
 
 
 def kmeans_lloyd(spark, source_dir):
-    z = scaled(spark, source_dir, "kmeans_lloyd").cache()
+    z = scaled(spark, source_dir, "kmeans_lloyd")
     fit = K.lloyd_many(z, [K.FIXED_CENTROIDS])[0]
     return K.assign(z, [tuple(c) for c in fit["centroids"]])

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
 )
 
 from cohortlens.operators import clean as C
+from cohortlens.operators import cohort as H
 from cohortlens.operators import segments as S
 from cohortlens.sources import files as X
 from cohortlens.sources.storage import workspace, write_table
@@ -72,6 +73,14 @@ def enrich_segment_file(spark: SparkSession, segment_file: str, out_path: str) -
     }
 
 
+def retention_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the retention grid as text and build the dashboard heatmap from the file."""
+    path = f"{workspace(spark, source_dir, 'retention_heatmap')}/retention_tsv"
+    cleaned = C.clean_transactions(invoice_lines(spark, source_dir))
+    X.write_utf16_tsv(H.cohort_retention(H.cohort_analysis(cleaned)), path)
+    return H.retention_heatmap(X.read_flexible(spark, path, RETENTION_SCHEMA))
+
+
 def export_cleaned_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir, "export_cleaned_tsv")
     return export_cleaned(C.clean_transactions(invoice_lines(spark, source_dir)), f"{ws}/cleaned_tsv")

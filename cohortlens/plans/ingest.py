@@ -1,74 +1,65 @@
 """Loading delivered export files into the raw invoice table.
 
-The raw table is stored partitioned by ``source_file``. Loading or merging a file
-overwrites only that file's partition (dynamic partition overwrite), so re-running a
-load is idempotent per file and never touches other files' rows; a resent copy under
-another name is another partition and stays.
+A delivered file replaces all rows that the raw table holds of it, also when it has no data
+line left. The merged table is written to the folder of the run, so readers of the table
+before it are never disturbed, and merging the same delivery again gives the same table. A
+resent copy under another name is another file and stays.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.text import strip_trailing_cr
 from cohortlens.sources import landing as L
-from cohortlens.sources.storage import list_dir_names, read_parquet, workspace
-from cohortlens.sources.tables import RAW_COLUMNS, invoice_lines, landing_lines
-
-
-def write_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace exactly the partitions present in ``df`` (others stay as they are).
-
-    Rows are rebalanced by the partition value before the write, so a small delivered
-    file becomes one data file in its folder rather than one per task, while adaptive
-    execution splits a file that holds a large share of all rows over several tasks.
-    """
-    (df.hint("rebalance", partition).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+from cohortlens.sources.storage import workspace, write_table
+from cohortlens.sources.tables import RAW_COLUMNS, invoice_lines, landing_lines, redelivered_lines
 
 
 def load_files(lines: DataFrame, parsed_path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse landing lines once and write them, per file, as one table; return (loaded, rejected).
+    """Parse landing lines once and write them as one table; return (loaded, rejected).
 
-    Loaded and quarantined lines of a file share its partition (the line text is kept only
-    for rejected lines), so one job writes both and a re-delivered file replaces both.
+    The line text is kept only for rejected lines.
     """
-    parsed = L.parse_landing(lines)
-    spark = lines.sparkSession
-    stored = parsed.select(
+    parsed = L.parse_landing(lines).select(
         "file_name", "line_no", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         "reason", *RAW_COLUMNS,
     )
-    write_partitions(stored, parsed_path, "file_name")
-    files = lines.select("file_name").distinct()
-    table = read_parquet(spark, parsed_path, stored.schema).join(files, "file_name", "left_semi")
+    table = write_table(parsed, parsed_path)
     return L.loaded_rows(table), L.rejected_rows(table)
 
 
-def files_in_table(spark: SparkSession, path: str, partition: str) -> list[str]:
-    """Partition values of a table partitioned by ``partition``, from its folder names alone."""
-    prefix = f"{partition}="
-    return [unquote(n[len(prefix):]) for n in list_dir_names(spark, path) if n.startswith(prefix)]
+def merged_raw(raw: DataFrame, loaded: DataFrame, files: DataFrame) -> DataFrame:
+    """``raw`` with the rows of the delivered ``files`` (file_name) replaced by those loaded from them."""
+    columns = [*RAW_COLUMNS, "source_file"]
+    kept = raw.join(files.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
+    return kept.select(*columns).unionByName(loaded.withColumn("source_file", F.col("file_name")).select(*columns))
 
 
-def add_new_files(raw_path: str, rows: DataFrame) -> DataFrame:
-    """Copy into the raw table only the source files it does not hold yet.
+def merge_report(raw: DataFrame, loaded: DataFrame, rejected: DataFrame, files: DataFrame) -> DataFrame:
+    """Per delivered file: rows it replaces, adds and leaves as they were, and lines rejected.
 
-    A delivered file never changes once it is in the raw table, so a nightly run writes only
-    the new files' partitions instead of the whole table again.
+    A row is unchanged when the file held an equal one before, repeats matched one to one.
+    Missing and empty text are equal, and so are countries with and without a trailing
+    carriage return.
     """
-    present = files_in_table(rows.sparkSession, raw_path, "source_file")
-    if present:
-        rows = rows.where(~F.col("source_file").isin(present))
-    return merge_into_raw(raw_path, rows)
-
-
-def merge_into_raw(raw_path: str, rows: DataFrame) -> DataFrame:
-    """Merge rows (raw columns + source_file) into the raw table; a merged file replaces its rows."""
-    write_partitions(rows.select(*RAW_COLUMNS, "source_file"), raw_path, "source_file")
-    return rows.sparkSession.read.parquet(raw_path).select(*RAW_COLUMNS, "source_file")
+    text = {c: F.coalesce(c, F.lit("")) for c in ("invoice", "stock_code", "description")}
+    text["country"] = F.coalesce(strip_trailing_cr(F.col("country")), F.lit(""))
+    before = raw.withColumnRenamed("source_file", "file_name").join(files, "file_name", "left_semi")
+    one, none = F.lit(1), F.lit(0)
+    rows = before.select("file_name", *RAW_COLUMNS, one.alias("old"), none.alias("new")).unionByName(
+        loaded.select("file_name", *RAW_COLUMNS, none.alias("old"), one.alias("new")))
+    merged = (
+        rows.withColumns(text).groupBy("file_name", *RAW_COLUMNS).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        .groupBy("file_name").agg(
+            F.sum("old").alias("rows_replaced"), F.sum("new").alias("rows_added"),
+            F.sum(F.least("old", "new")).alias("rows_unchanged"))
+    )
+    bad = rejected.groupBy("file_name").agg(F.count(one).alias("rows_rejected"))
+    counts = ("rows_replaced", "rows_added", "rows_unchanged", "rows_rejected")
+    return files.join(merged, "file_name", "left").join(bad, "file_name", "left").select(
+        "file_name", *[F.coalesce(c, none).cast("long").alias(c) for c in counts])
 
 
 # ---------------------------------------------------------------- jobs over input folders
@@ -89,11 +80,24 @@ def landing_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_landing_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw table = invoice_lines (by its own source files) merged with the loaded landing files."""
+    """The raw table after the landing files are merged into it."""
     ws = workspace(spark, source_dir, "append_landing_to_raw")
-    raw_path = f"{ws}/raw"
-    base = invoice_lines(spark, source_dir).select(*RAW_COLUMNS, "source_file")
-    # The files already delivered to invoice_lines: only those not in the raw table yet are copied.
-    add_new_files(raw_path, base)
-    loaded, _ = load_files(landing_lines(spark, source_dir), f"{ws}/landed")
-    return merge_into_raw(raw_path, loaded.withColumn("source_file", F.col("file_name")))
+    lines = landing_lines(spark, source_dir)
+    loaded, _ = load_files(lines, f"{ws}/landed")
+    files = lines.select("file_name").distinct()
+    return write_table(merged_raw(invoice_lines(spark, source_dir), loaded, files), f"{ws}/raw")
+
+
+def landing_merge_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge new files and corrected copies of loaded ones; report what each file changed."""
+    ws = workspace(spark, source_dir, "landing_merge_report")
+    columns = ["file_name", F.col("line_no").cast("long").alias("line_no"), "line"]
+    lines = landing_lines(spark, source_dir).select(*columns).unionByName(
+        redelivered_lines(spark, source_dir).select(*columns))
+    loaded, rejected = load_files(lines, f"{ws}/landed")
+    write_table(rejected, f"{ws}/quarantine")
+    files = write_table(lines.select("file_name").distinct(), f"{ws}/files")
+    raw = invoice_lines(spark, source_dir)
+    write_table(merged_raw(raw, loaded, files), f"{ws}/raw")
+    return merge_report(raw, loaded, rejected, files)
+

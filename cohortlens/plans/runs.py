@@ -9,7 +9,10 @@ recomputes earlier stages, and a rerun replaces the tables (overwrite, never app
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,8 +27,8 @@ from cohortlens.operators.quality import dq_checks
 from cohortlens.plans import ingest
 from cohortlens.plans.exports import SEGMENT_FILE_SCHEMA, export_segments
 from cohortlens.sources import files as X
-from cohortlens.sources.storage import list_dir_names, path_exists, workspace, write_table
-from cohortlens.sources.tables import RAW_COLUMNS, invoice_lines, landing_lines
+from cohortlens.sources.storage import job_folder, list_dir_names, path_exists, workspace, write_table
+from cohortlens.sources.tables import invoice_lines, landing_lines
 
 RESTARTS = 10
 K_RANGE = tuple(range(2, 9))
@@ -107,32 +110,76 @@ def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     X.write_csv(seg_file.repartition("customer_id").sortWithinPartitions("customer_id"),
                 f"{ws}/segment_file")
-    return spark.read.parquet(f"{ws}/customer_features").select("customer_id").join(
-        seg_file, on="customer_id")
+    return seg_file
 
 
-def cluster_profile_with_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The labelled cluster profile written by ``segment_customers``."""
-    return spark.read.parquet(f"{workspace(spark, source_dir, 'segment_customers')}/cluster_labels")
+def kmeans_cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rounded means, size, segment and mean scaled vector of each fitted customer cluster."""
+    ws = workspace(spark, source_dir, "kmeans_cluster_profile")
+    rfm, z = _scaled_stage(C.clean_transactions(invoice_lines(spark, source_dir)), ws)
+    out = segment_clusters(rfm, z, ws)
+    members = out["assignment"].select("customer_id", "cluster").join(z, "customer_id")
+    centres = members.groupBy("cluster").agg(*[F.avg(x).alias(x.replace("z_", "c_")) for x in R.Z_COLUMNS])
+    return out["labels"].join(centres, "cluster")
+
+
+def squared_silhouette(z: DataFrame, fit: dict) -> float | None:
+    """Mean silhouette over all customers with squared distances, in one pass over the data."""
+    if sum(n > 0 for n in fit["sizes"]) < 2:
+        return None
+    labelled = z.select(
+        array_to_vector(F.array(*R.Z_COLUMNS)).alias("features"),
+        K.nearest_centroid(R.Z_COLUMNS, fit["centroids"])[0].cast("double").alias("prediction"),
+    )
+    return ClusteringEvaluator(distanceMeasure="squaredEuclidean").evaluate(labelled)
 
 
 def sweep(z: DataFrame, ks=K_RANGE, restarts: int = RESTARTS, seed: int = 42) -> DataFrame:
-    """Per k: best-of-restarts inertia and an estimated silhouette of that best fit."""
+    """Per k: inertia and silhouette of the best of all restarts, both over all customers."""
     z = z.persist()
     fits = K.kmeans_fit(z, ks, restarts=restarts, seed=seed)
-    best = {k: _best_fit(fits[k]) for k in ks}
-    sil = K.sampled_silhouette_many(z, [best[k]["centroids"] for k in ks], seed=seed)
-    rows = [
-        (k, float(best[k]["inertia"]), None if s is None else float(s), restarts,
-         int(best[k]["rounds"]), bool(best[k]["converged"]))
-        for k, s in zip(ks, sil)
-    ]
+    rows = []
+    for k in ks:
+        best = _best_fit(fits[k])
+        rows.append((k, float(best["inertia"]), squared_silhouette(z, best), restarts,
+                     int(best["rounds"]), bool(best["converged"])))
     z.unpersist()
     return z.sparkSession.createDataFrame(
-        rows, "k int, inertia double, silhouette double, restarts int, rounds int, converged boolean"
+        rows, "k int, inertia double, squared_silhouette double, restarts int, rounds int, converged boolean"
     )
 
 
+def exact_sweep(z: DataFrame, ks=K_RANGE, restarts: int = RESTARTS, seed: int = 42) -> DataFrame:
+    """Per k and cluster of the best fit: centroid and size, with the fit's inertia and exact silhouette.
+
+    The silhouette takes plain distances between all pairs, so its cost grows with the square
+    of the customers; ``sweep`` is the linear way for large customer bases.
+    """
+    z = z.persist()
+    fits = K.kmeans_fit(z, ks, restarts=restarts, seed=seed)
+    scores, rows = {}, []
+    for k in ks:
+        best = _best_fit(fits[k])
+        cluster = K.nearest_centroid(R.Z_COLUMNS, best["centroids"])[0]
+        scores[k] = K.silhouette_exact(z.withColumn("cluster", cluster), k).first()["silhouette"]
+        rows += [(k, j, n, *map(float, c), float(best["inertia"]), scores[k])
+                 for j, (c, n) in enumerate(zip(best["centroids"], best["sizes"])) if n]
+    z.unpersist()
+    known = {k: s for k, s in scores.items() if s is not None}
+    best_k = max(known, key=lambda k: (known[k], -k)) if known else None
+    return z.sparkSession.createDataFrame(
+        [(*row, row[0] == best_k) for row in rows],
+        "k int, cluster int, customers long, c_recency double, c_frequency double, c_monetary double, "
+        "c_return_rate double, inertia double, silhouette double, is_best boolean",
+    )
+
+
+def silhouette_by_k(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = workspace(spark, source_dir, "silhouette_by_k")
+    _, z = _scaled_stage(C.clean_transactions(invoice_lines(spark, source_dir)), ws)
+    return exact_sweep(z)
+
+
 def k_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir, "k_sweep")
     _, z = _scaled_stage(C.clean_transactions(invoice_lines(spark, source_dir)), ws)
@@ -144,7 +191,7 @@ def choose_k(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir, "choose_k")
     _, z = _scaled_stage(C.clean_transactions(invoice_lines(spark, source_dir)), ws)
     table = write_table(sweep(z), f"{ws}/sweep")
-    return table.orderBy(F.desc_nulls_last("silhouette"), "k").limit(1)
+    return table.orderBy(F.desc_nulls_last("squared_silhouette"), "k").limit(1)
 
 
 # ---------------------------------------------------------------- incremental cohort table
@@ -257,56 +304,52 @@ def _chunk_changes(previous: DataFrame | None, contrib: DataFrame) -> DataFrame:
     ).select(*_LOG_COLUMNS)
 
 
-def _finished_chunks(spark: SparkSession, store: str) -> list[dt.date]:
-    """Last days of the chunks whose state snapshot was written completely, in order."""
-    ends = []
-    for name in list_dir_names(spark, f"{store}/state"):
-        if name.startswith("upto=") and path_exists(spark, f"{store}/state/{name}/_SUCCESS"):
-            ends.append(dt.date.fromisoformat(name[len("upto="):]))
-    return sorted(ends)
+_LOAD_TIME = "%Y%m%dT%H%M%S%f"
+
+
+def _finished_chunks(spark: SparkSession, store: str) -> list[str]:
+    """Folders of the chunks whose state was written completely, in order of load time."""
+    return [name for name in list_dir_names(spark, store) if path_exists(spark, f"{store}/{name}/state/_SUCCESS")]
 
 
 def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at",
                          chunk_days: int = CHUNK_DAYS) -> DataFrame:
-    """Apply ``raw`` batch by batch (one per calendar day of ``batch_col``, in order).
-
-    Batches are applied in chunks of up to ``chunk_days`` days, one Spark job per chunk.
-    For every batch the chunk writes the rows that batch restates to the change log
-    (``<store>/log/upto=<last day>``, column ``_batch``), then the customer-month state after
-    the chunk (``<store>/state/upto=<last day>``). The cohort table after any batch is the
-    latest logged row of each customer-month up to that batch (``cohort_table_as_of``).
-    A chunk whose state is written is finished: a restart resumes after the last finished
-    chunk and finished batches are never applied again.
+    """Apply the rows of ``raw`` loaded since the last run, one batch per calendar day, in order.
+
+    Only rows with a later ``batch_col`` than all applied ones are read, so a second load on
+    a day already applied counts as well. Batches are applied in chunks of up to
+    ``chunk_days`` days. Each chunk has a folder named by its latest load time, with the rows
+    that every batch restates (``log``) and the customer-month state after it (``state``).
+    The cohort table after any batch is the latest logged row of each customer-month up to
+    that batch (``cohort_table_as_of``). A restart goes on after the last finished chunk.
     """
     spark = raw.sparkSession
-    contributions = write_table(batch_contributions(raw, batch_col), f"{store}_batches",
-                                partition_by=("_batch",))
-    days = [r["_batch"] for r in contributions.select("_batch").distinct().orderBy("_batch").collect()]
     finished = _finished_chunks(spark, store)
-    last = finished[-1] if finished else None
-    pending = [d for d in days if last is None or d > last]
-    state_path = f"{store}/state/upto={last.isoformat()}" if last else None
-    for i in range(0, len(pending), chunk_days):
-        group = pending[i:i + chunk_days]
-        end = group[-1].isoformat()
-        contrib = contributions.where(F.col("_batch").between(F.lit(group[0]), F.lit(group[-1])))
-        previous = spark.read.parquet(state_path) if state_path else None
-        _chunk_changes(previous, contrib).write.mode("overwrite").parquet(f"{store}/log/upto={end}")
-        state_path = f"{store}/state/upto={end}"
-        _merge_state(previous, contrib).write.mode("overwrite").parquet(state_path)
-    if state_path is None:
+    previous = spark.read.parquet(f"{store}/{finished[-1]}/state") if finished else None
+    if finished:
+        raw = raw.where(F.col(batch_col) > F.lit(dt.datetime.strptime(finished[-1].split("-")[0], _LOAD_TIME)))
+    days = raw.groupBy(F.to_date(batch_col).alias("day")).agg(F.max(batch_col).alias("latest")).orderBy("day").collect()
+    for i in range(0, len(days), chunk_days):
+        group = days[i:i + chunk_days]
+        chunk = f"{store}/{group[-1]['latest'].strftime(_LOAD_TIME)}-{uuid.uuid4().hex[:8]}"
+        rows = raw.where(F.to_date(batch_col).between(F.lit(group[0]["day"]), F.lit(group[-1]["day"])))
+        contrib = write_table(batch_contributions(rows, batch_col), f"{chunk}/batches")
+        applied = F.lit(group[-1]["latest"]).alias("_applied")
+        write_table(_chunk_changes(previous, contrib).select("*", applied), f"{chunk}/log")
+        previous = write_table(_merge_state(previous, contrib), f"{chunk}/state")
+    if previous is None:
         return H.cohort_analysis(C.clean_transactions(raw.limit(0)))
-    return _cohort_rows(spark.read.parquet(state_path))
+    return _cohort_rows(previous)
 
 
 def cohort_table_as_of(spark: SparkSession, store: str, day: dt.date) -> DataFrame:
     """The stored cohort table after the batch of ``day``: the latest logged row per customer-month."""
-    logs = [f"{store}/log/upto={d.isoformat()}" for d in _finished_chunks(spark, store)]
+    logs = [f"{store}/{chunk}/log" for chunk in _finished_chunks(spark, store)]
     if not logs:
         raise ValueError(f"no finished batches in {store}")
     log = spark.read.parquet(*logs).where(F.col("_batch") <= F.lit(day))
     latest = log.groupBy("customer_id", "activity_month").agg(
-        F.max_by(F.struct("cohort_month", "monthly_revenue", "cohort_index"), "_batch").alias("_row")
+        F.max_by(F.struct("cohort_month", "monthly_revenue", "cohort_index"), F.struct("_batch", "_applied")).alias("_row")
     )
     return latest.where(F.col("_row.cohort_index") >= 0).select(
         "customer_id", F.col("_row.cohort_month").alias("cohort_month"), "activity_month",
@@ -316,9 +359,8 @@ def cohort_table_as_of(spark: SparkSession, store: str, day: dt.date) -> DataFra
 
 
 def incremental_cohort_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    ws = workspace(spark, source_dir, "incremental_cohort_refresh")
     raw = invoice_lines(spark, source_dir).where(F.col("loaded_at").isNotNull())
-    return refresh_cohort_table(raw, f"{ws}/versions")
+    return refresh_cohort_table(raw, f"{job_folder(spark, source_dir, 'incremental_cohort_refresh')}/chunks")
 
 
 # ---------------------------------------------------------------- nightly and dashboard
@@ -335,9 +377,10 @@ def nightly_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns one row per stage table written, with its row count.
     """
     ws = workspace(spark, source_dir, "nightly_segmentation")
-    loaded, rejected = ingest.load_files(landing_lines(spark, source_dir), f"{ws}/landed")
-    ingest.add_new_files(f"{ws}/raw", invoice_lines(spark, source_dir).select(*RAW_COLUMNS, "source_file"))
-    raw = ingest.merge_into_raw(f"{ws}/raw", loaded.withColumn("source_file", F.col("file_name")))
+    lines = landing_lines(spark, source_dir)
+    loaded, rejected = ingest.load_files(lines, f"{ws}/landed")
+    files = lines.select("file_name").distinct()
+    raw = write_table(ingest.merged_raw(invoice_lines(spark, source_dir), loaded, files), f"{ws}/raw")
     stages = cohort_stages(raw, f"{ws}/cohort_run")
     rfm, z = _scaled_stage(stages["cleaned"], f"{ws}/segments")
     clusters = segment_clusters(rfm, z, f"{ws}/segments")

@@ -63,18 +63,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def sniff_encoding(spark: SparkSession, path: str) -> str:
-    """'UTF-16LE' / 'UTF-16BE' when the first non-empty data file starts with a byte-order
-    mark, else 'UTF-8'. Only a couple of bytes of one file are read."""
-    files = list_data_files(spark, path) if not path.endswith((".csv", ".tsv", ".txt")) else [path]
-    for f in files:
-        head = head_bytes(spark, f, 2)
-        if not head:
-            continue
-        if head == b"\xff\xfe":
+    """'UTF-16LE', 'UTF-16BE' or 'UTF-8', told from the first two bytes of a data file.
+
+    UTF-16 shows by its byte-order mark or, without one, by the zero byte of its first
+    character. ``path`` is a file or a folder of files.
+    """
+    for file in list_data_files(spark, path):
+        head = head_bytes(spark, file, 2)
+        if head == b"\xff\xfe" or head[1:] == b"\x00":
             return "UTF-16LE"
-        if head == b"\xfe\xff":
+        if head == b"\xfe\xff" or head[:1] == b"\x00":
             return "UTF-16BE"
-        return "UTF-8"
+        if head:
+            return "UTF-8"
     return "UTF-8"
 
 

@@ -9,6 +9,7 @@ executor never forces a recompute from the raw input.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +34,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def workspace(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Folder for one job's tables over one input folder: ``<root>/cohortlens/<input>/<job>``."""
+def job_folder(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Folder of one job over one input folder: ``<root>/cohortlens/<input>/<job>``.
+
+    It stays the same from run to run, for jobs that go on from what they stored before.
+    """
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/cohortlens/{tag}/{job}"
 
 
+def workspace(spark: SparkSession, source_dir: str, job: str) -> str:
+    """A new folder below the job's, so a later run never replaces tables that are still read."""
+    return f"{job_folder(spark, source_dir, job)}/run-{uuid.uuid4().hex}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as parquet (replacing what was there) and return the table read back."""
     writer = df.write.mode("overwrite")
@@ -95,16 +104,6 @@ def head_bytes(spark: SparkSession, path: str, n: int = 4) -> bytes:
         stream.close()
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small marker file holding ``text``."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode()))
-    finally:
-        out.close()
-
-
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a parquet table with a known schema; a table with no rows (or no files yet) is empty."""
     if not path_exists(spark, path):

@@ -43,5 +43,9 @@ def landing_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "landing_lines")
 
 
+def redelivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "redelivered_lines")
+
+
 def customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "customer_accounts")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cohortlens.operators import clean as C
 from cohortlens.operators import clustering as K
 from cohortlens.operators import cohort as H
-from cohortlens.plans import ingest, runs
+from cohortlens.plans import batch, ingest, runs
 from cohortlens.sources import files as X
 from cohortlens.sources import landing as L
 from cohortlens.sources.storage import workspace
@@ -106,7 +106,7 @@ def test_utf16_tsv_round_trip_keeps_odd_text(spark):
     X.write_utf16_tsv(df, path)
     back = X.read_utf16_tsv(spark, path, CLEANED_SCHEMA)
     assert sorted(back.collect()) == sorted(df.collect())
-    assert X.sniff_encoding(spark, path) == "UTF-8"  # little-endian without a mark: not sniffed as UTF-16
+    assert X.sniff_encoding(spark, path) == "UTF-16LE"  # also without a byte-order mark
     X.write_utf16_tsv(df, path + "_bom", bom=True)
     assert X.sniff_encoding(spark, path + "_bom") == "UTF-16BE"
     flexible = X.read_flexible(spark, path + "_bom", CLEANED_SCHEMA)
@@ -194,38 +194,57 @@ def test_incremental_refresh_equals_batch_and_is_resumable(spark):
     assert sorted(got.collect()) == sorted(ref.collect())
     for day in (d1.date(), d2.date(), d3.date()):
         assert sorted(runs.cohort_table_as_of(spark, store, day).collect()) == loaded_through(day)
+    # a second load on a day that is already applied
+    raw = raw.unionByName(spark.createDataFrame([row("6", dt.datetime(2022, 12, 1), 2, d3.replace(hour=9))], schema))
+    ref = H.cohort_analysis(C.clean_transactions(raw))
+    assert sorted(runs.refresh_cohort_table(raw, store, chunk_days=2).collect()) == sorted(ref.collect())
     again = runs.refresh_cohort_table(raw, store, chunk_days=2)  # every batch finished: re-applying changes nothing
     assert sorted(again.collect()) == sorted(ref.collect())
     assert sorted(runs.cohort_table_as_of(spark, store, d3.date()).collect()) == sorted(ref.collect())
 
 
-def test_raw_merge_adds_new_files_and_replaces_merged_ones(spark):
-    # made-up raw rows from three delivered files; one name needs escaping in a folder name
+def test_merge_replaces_delivered_files(spark):
+    # made-up raw rows: a file delivered again with one row changed, one emptied, one new and one left alone
     schema = StructType(list(RAW_SCHEMA.fields)).add("source_file", "string")
 
-    def row(inv, file, qty=1):
-        return (inv, "85123", "MUG", qty, dt.datetime(2023, 4, 3), Decimal("2.000"), 1, "UK", file)
-
-    base = spark.createDataFrame(
-        [row("1", "a.csv"), row("1", "a.csv"), row("2", "b 2023:05.csv"), row("3", "c.csv")], schema
-    )
-    raw_path = workspace(spark, "literal-rows", "raw_merge") + "/raw"
-    ingest.add_new_files(raw_path, base)
-    assert sorted(ingest.files_in_table(spark, raw_path, "source_file")) == ["a.csv", "b 2023:05.csv", "c.csv"]
-    # a later run sees one more file; the files already held are not copied again
-    grown = base.unionByName(spark.createDataFrame([row("4", "d.csv")], schema))
-    after = ingest.add_new_files(raw_path, grown)
-    assert sorted(after.collect()) == sorted(grown.collect())
-    assert sorted(ingest.add_new_files(raw_path, grown).collect()) == sorted(grown.collect())
-    # merging a file again replaces its rows; its resent copy under another name stays
-    redelivered = spark.createDataFrame([row("9", "c.csv", qty=5), row("9", "c-resent.csv", qty=5)], schema)
-    merged = ingest.merge_into_raw(raw_path, redelivered).collect()
-    by_file = {}
-    for r in merged:
-        by_file.setdefault(r["source_file"], []).append((r["invoice"], r["quantity"]))
-    assert by_file["c.csv"] == [("9", 5)] and by_file["c-resent.csv"] == [("9", 5)]
-    assert sorted(by_file["a.csv"]) == [("1", 1), ("1", 1)] and by_file["d.csv"] == [("4", 1)]
-    assert sorted(ingest.merge_into_raw(raw_path, redelivered).collect()) == sorted(merged)
+    def row(inv, file, qty=1, country="UK"):
+        return (inv, "85123", None, qty, dt.datetime(2023, 4, 3), Decimal("2.000"), 1, country, file)
+
+    raw = spark.createDataFrame(
+        [row("1", "a"), row("1", "a"), row("2", "a"), row("3", "b"), row("4", "c"), row("4", "c")], schema)
+    lines = [("a", 1, L.HEADER), *[("a", k, f"{inv},85123,,{qty},2023-04-03 00:00:00,2,1,UK\r")
+                                   for k, inv, qty in ((2, 1, 1), (3, 1, 1), (4, 1, 1), (5, 2, 7), (6, 8, "12x"))],
+             ("b", 1, L.HEADER), ("new", 1, L.HEADER), ("new", 2, "9,85123,,1,2023-04-03 00:00:00,2,1,UK")]
+    lines = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    loaded, rejected = ingest.load_files(lines, workspace(spark, "literal-rows", "merge") + "/landed")
+    files = lines.select("file_name").distinct()
+    merged = ingest.merged_raw(raw, loaded, files)
+    found = sorted((r.source_file, r.invoice, r.quantity) for r in merged.collect())
+    assert found == [("a", "1", 1)] * 3 + [("a", "2", 7), ("c", "4", 1), ("c", "4", 1), ("new", "9", 1)]
+    assert sorted(map(str, ingest.merged_raw(merged, loaded, files).collect())) == sorted(map(str, merged.collect()))
+    report = {r[0]: tuple(r[1:]) for r in ingest.merge_report(raw, loaded, rejected, files).collect()}
+    assert report == {"a": (3, 4, 2, 1), "b": (1, 0, 0, 0), "new": (0, 1, 0, 0)}
+
+
+def test_a_second_run_leaves_the_first_result_readable(spark, source_dir):
+    first = batch.cohort_retention(spark, source_dir)
+    second = batch.cohort_retention(spark, source_dir)
+    assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_sweeps_score_all_points(spark):
+    points, x = _points(spark, seed=2)
+    rows = runs.exact_sweep(points, ks=(2, 3), restarts=3).collect()
+    for k in (2, 3):
+        own = [r for r in rows if r.k == k]
+        centres = np.array([r[3:7] for r in own])
+        d2 = ((x[:, None] - centres[None]) ** 2).sum(2)
+        labels = d2.argmin(1)
+        assert [r.customers for r in own] == np.bincount(labels, minlength=k).tolist()
+        assert own[0].inertia == pytest.approx(d2.min(1).sum())
+        assert own[0].silhouette == pytest.approx(_numpy_silhouette(x, labels))
+    assert {r.k for r in rows if r.is_best} == {3}
+    assert [r.k for r in runs.sweep(points, ks=(2, 3), restarts=3).orderBy("squared_silhouette").collect()] == [2, 3]
 
 
 def test_landing_seconds_returns_and_customer_numbers(spark):
