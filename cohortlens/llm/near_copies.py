@@ -199,9 +199,12 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    kept = near_copy_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates, with all its columns.
+
+    A document without an id stays.
+    """
+    copies = near_copy_groups(docs).where("NOT kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_copy_report(spark: SparkSession, tables: str) -> DataFrame:

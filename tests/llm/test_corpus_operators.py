@@ -216,3 +216,10 @@ def test_language_model_is_a_distribution_and_learns(spark, odd, empty):
     assert abs((10 ** scores[:256]).sum() - 1) < 1e-9
     assert context_tree.score_documents(odd).where("isnan(score) OR score > 0").count() == 0
     assert context_tree.score_documents(empty).count() == 0
+
+
+def test_near_copies_leave_documents_without_an_id(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (None, text), (3, None)], "doc_id long, text string")
+    kept = near_copies.without_near_copies(docs).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 1, 3]
