@@ -4,7 +4,8 @@ A classifier trained on the labelled documents gives every document its chance t
 each domain, so a document counts for several domains in part. Each document then gets a
 rate: how often it appears in the mixed corpus. The rates minimise the squared relative
 error between the expected tokens of each domain and their targets, by projected gradient
-steps from a rate of 1 for all, scaled for each domain, so they stay as close to 1 as the targets allow.
+steps from a rate of 1 for all. Each step is scaled by how far the documents that can still
+move would carry the totals, so a few steps are enough.
 
 A step only needs the total of each domain. Rates are never stored: a document's rate
 follows from its chances and the short list of steps taken so far, so each step is one pass
@@ -16,7 +17,7 @@ document are mixed each on their own. With an empty table the result is empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -64,23 +65,33 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("domains").flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def _added_up(rows: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all rows of the few numbers that ``of(n_tokens, domains)`` gives for a batch."""
+def domain_totals(
+    rows: DataFrame, steps: Sequence[np.ndarray], least: float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens of each domain under the rates that follow from ``steps``, and how a step moves them.
+
+    Entry (i, j) of the second tells how far a step of one in domain i moves the total of j.
+    Documents that stand at the least rate and that the last step pushed down do not move.
+    """
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [of(batch.column("n_tokens").to_numpy(), _matrix(batch)) for batch in batches if batch.num_rows]
+        parts = []
+        for batch in batches:
+            if batch.num_rows:
+                tokens, domains = batch.column("n_tokens").to_numpy(), _matrix(batch)
+                rates = _rates(domains, steps, least)
+                free = (rates > least) | (domains @ steps[-1] < 0) if steps else np.ones(len(rates), bool)
+                parts.append(np.vstack([(tokens * rates) @ domains, (domains * (tokens * free)[:, None]).T @ domains]))
         if parts:
             total = np.sum(parts, axis=0).ravel()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total.astype(float))], names=["place", "total"])
+                [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["place", "total"])
 
     found = rows.select("n_tokens", "domains").mapInArrow(add_up, "place int, total double")
-    return np.array([x.total for x in found.groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect()])
-
-
-def domain_totals(rows: DataFrame, steps: Sequence[np.ndarray], least: float) -> np.ndarray:
-    """Expected tokens of each domain under the rates that follow from ``steps``."""
-    return _added_up(rows, lambda tokens, domains: (tokens * _rates(domains, steps, least)) @ domains)
+    sums = [x.total for x in found.groupBy("place").agg(F.sum("total").alias("total")).orderBy("place").collect()]
+    size = int(np.sqrt(len(sums)))  # one row of totals above a square of size x size
+    table = np.reshape(sums, (-1, max(size, 1)))
+    return table[:1].ravel(), table[1:]
 
 
 def fit_rates(rows: DataFrame, targets: Sequence[float], least: float = 0.0) -> list[np.ndarray]:
@@ -88,25 +99,24 @@ def fit_rates(rows: DataFrame, targets: Sequence[float], least: float = 0.0) ->
 
     ``rows`` has n_tokens and domains. No rate falls below ``least``. With a least rate of 0
     the size of the corpus stays as it is; with 1 or more nothing is dropped, and the corpus
-    grows until the domain that is furthest above its target fits. Documents that count for
-    several domains then let the targets be approached, not always met.
+    grows until the domain that is furthest above its target fits. A target that no document
+    can serve is approached, not met.
     """
-    now = domain_totals(rows, [], least)
-    if not now.sum():
-        return []
-    share = now / now.sum()
-    # How far a step of one in each domain moves the totals; steps are scaled by its inverse.
-    moved = _added_up(rows, lambda tokens, domains: (domains * tokens[:, None]).T @ domains).reshape(len(now), -1)
-    scale = np.linalg.pinv(moved / now.sum())
     weights = np.asarray(targets, float) / np.sum(targets)
-    total = now.sum() * (max(1.0, (share / np.maximum(weights, 1e-9)).max()) if least >= 1 else 1.0)
     steps: list[np.ndarray] = []
+    total = 0.0
     while len(steps) < STEPS:
+        now, moved = domain_totals(rows, steps, least)
+        if not now.sum():
+            break
+        if least >= 1:
+            total = max(total, (now / np.maximum(weights, 1e-9)).max())
+        else:
+            total = total or now.sum()
         error = (now - weights * total) / total
         if np.abs(error).max() <= TOLERANCE:
             break
-        steps.append(scale @ error)
-        now = domain_totals(rows, steps, least) if len(steps) < STEPS else now
+        steps.append(np.linalg.pinv(moved / total) @ error)
     return steps
 
 

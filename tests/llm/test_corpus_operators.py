@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import re
 
 import duckdb
@@ -128,11 +129,12 @@ def test_mixing_meets_its_targets(spark):
     rng = np.random.default_rng(2)
     data = [(k, int(n), [float(1 - p), float(p)]) for k, (n, p) in enumerate(zip(rng.integers(0, 90, 500), rng.random(500) ** 0.3))]
     docs = spark.createDataFrame(data, "doc_id long, n_tokens long, domains array<double>")
-    for least in (0.0, 1.0):
-        steps = source_mix.fit_rates(docs, (0.3, 0.7), least)
+    # The first target is near the share of the corpus; the second drives many rates to the least one.
+    for least, target in itertools.product((0.0, 1.0), (0.7, 0.9)):
+        steps = source_mix.fit_rates(docs, (1 - target, target), least)
         found = source_mix.with_rates(docs, steps, least).collect()
         share = sum(x.n_tokens * x.rate * x.domains[1] for x in found) / sum(x.n_tokens * x.rate for x in found)
-        assert abs(share - 0.7) < 0.01 and min(x.rate for x in found) >= least
+        assert abs(share - target) < 0.001 and min(x.rate for x in found) >= least and len(steps) <= 10
     assert source_mix.fit_rates(docs.limit(0), (0.3, 0.7)) == []
 
 
