@@ -83,7 +83,7 @@ def fit_ngram_model(labelled: DataFrame, text: str = "text", label: str = "label
         .mapInArrow(_feature_rows, "label int, features binary").toArrow()
     )
     labels = rows.column("label").to_numpy().astype(np.float32)
-    parts = [np.frombuffer(x, np.uint32) for x in rows.column("features").to_pylist()]
+    parts = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("features")]
     return _fit(labels, parts)
 
 
@@ -94,13 +94,16 @@ def _fit(labels: np.ndarray, parts: list[np.ndarray]) -> NgramModel:
     if not 0 < ones < n:
         return NgramModel(np.zeros(size, np.float32), prior)
     lengths = np.array([len(x) for x in parts])
-    row, feature = np.repeat(np.arange(n), lengths), np.concatenate(parts).astype(np.intp)
-    in_ones = np.bincount(feature, labels[row], size)
-    in_all = np.bincount(feature, minlength=size)
+    in_ones, in_all = np.zeros(size), np.zeros(size)
+    for label, part in zip(labels, parts):  # a text holds each feature once
+        in_ones[part] += label
+        in_all[part] += 1
     ratio = np.log((in_ones + 1) / (ones + 2)) - np.log((in_all - in_ones + 1) / (n - ones + 2))
     ratio[(in_all < MIN_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    used = ratio[feature] != 0
-    row, feature = row[used], feature[used]
+    # Most features are not used, so those of all texts are never put together.
+    used = ratio != 0
+    kept = [part[used[part]] for part in parts]
+    row, feature = np.repeat(np.arange(n), [len(x) for x in kept]), np.concatenate(kept).astype(np.intp)
     value = (ratio[feature] * 10 / np.sqrt(np.maximum(lengths, 1))[row]).astype(np.float32)
 
     def scores(weights: np.ndarray) -> np.ndarray:
