@@ -7,11 +7,15 @@ sets share the first hash one hash is enough, and where thousands share it the s
 on to the next ones, so the depth follows the density of each region. A range sort deals
 every region to as many tasks as it needs.
 
-A region of a few sets gives all its pairs. A larger one is compared in blocks of
+A region of a few sets gives all its pairs. A larger one is first compared in blocks of
 neighbours: each set with its best partners and with the sets that are most like the whole
-block, so the number of candidates grows with the number of sets and not with its square.
-Candidates are then confirmed on the full shingle sets, and documents linked by confirmed
-pairs, directly or through others, form one group.
+block. Candidates are confirmed on the full shingle sets, and documents linked by confirmed
+pairs, directly or through others, form one group. This joins dense families with few pairs.
+
+Larger regions that then still hold several groups are compared once more and in full, and
+every candidate pair between two groups is tested on the full sets too. Pairs within a group could change
+nothing, so the groups are those of all candidate pairs. A region above the size of a block
+is dealt to tasks as pairs of blocks, without those that lie in its largest group alone.
 
 Equal sets are joined before the forest, so exact copies cost nothing there. A text of
 fewer words than a shingle is one shingle; a null text, or one without words, has no
@@ -135,6 +139,59 @@ def _neighbour_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
+def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell, from batches sorted by cell."""
+    open_cell: list[pa.RecordBatch] = []
+    for batch in batches:
+        cell = batch.column("cell").to_numpy()
+        edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+        for start, end in zip(edges, edges[1:]):
+            if open_cell and end > start and open_cell[0].column("cell")[0].as_py() != cell[start]:
+                yield pa.concat_batches(open_cell)
+                open_cell = []
+            if end > start:
+                open_cell.append(batch.slice(start, end - start))
+    if open_cell:
+        yield pa.concat_batches(open_cell)
+
+
+def _near_other_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that form a candidate pair with a row of another group in their cell."""
+    for rows in _cells(batches):
+        group = rows.column("component_id").to_numpy()
+        signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+        equal = np.zeros((len(group), len(group)), np.uint8)
+        for column in signature.T:
+            equal += column[:, None] == column[None, :]
+        near = ((equal >= CANDIDATE_SHARE * HASHES) & (group[:, None] != group[None, :])).any(1)
+        yield rows.select(["cell", "doc_id", "component_id"]).filter(pa.array(near))
+
+
+def _links_of_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of groups of which two full shingle sets in a cell are similar enough."""
+    for rows in _cells(batches):
+        group = rows.column("component_id").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        _, shingle, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), sizes)
+        # Only shingles of several sets count, and they are numbered anew.
+        shared = uses[shingle] > 1
+        row, shingle = row[shared], (np.cumsum(uses > 1) - 1)[shingle[shared]]
+        order = np.argsort(shingle, kind="stable")
+        row, shingle = row[order], shingle[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, BLOCK):
+            at = slice(*np.searchsorted(shingle, [start, start + BLOCK]))
+            held = np.zeros((len(sets), BLOCK), np.float32)
+            held[row[at], shingle[at] - start] = 1
+            common += held @ held.T
+        alike = 100 * common.astype(np.int64) >= SIMILAR_PERCENT * (sizes[:, None] + sizes[None, :] - common.astype(np.int64))
+        a, b = np.nonzero(alike & (group[:, None] < group[None, :]))
+        links = np.unique(np.stack([group[a], group[b]], 1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+
 def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in text_slices(batches):
         shingles, first = _shingles(texts)
@@ -153,20 +210,63 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def confirm_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The full shingle sets of the documents whose ids are ``wanted``."""
     # The ids have no size bound, so they are never broadcast.
-    sets = stage(
-        docs.join(wanted.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stage(
+        docs.join(wanted.distinct().hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         .mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets",
     )
+
+
+def confirm_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = (
         pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b").select("a", "b", "a_set", "b_set")
     )
     return both.mapInArrow(_confirmed, "a long, b long")
 
 
+def links_between_groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of groups linked in the larger regions of ``sets`` (doc_id, component_id, signature)."""
+    step = 4 * HASHES // TREES
+    places = sets.select("doc_id", "component_id", F.posexplode(F.array(*[
+        F.substring("signature", tree * step + 1, 4) for tree in range(TREES)])).alias("tree", "first"))
+    region = ["tree", "first"]
+    regions = (
+        places.groupBy(*region, "component_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*region).agg(F.sum("n").alias("n"), F.max("n").alias("n_main"), F.max_by("component_id", "n").alias("main"))
+        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("n_main") < F.col("n")))
+        # Only a region of several blocks is worth taking its largest group apart.
+        .withColumn("n_main", F.when(F.col("n") > BLOCK, F.col("n_main")).otherwise(0))
+        .select(*region, "main", F.ceil(F.col("n_main") / BLOCK).alias("main_blocks"),
+                F.ceil((F.col("n") - F.col("n_main")) / BLOCK).alias("blocks"))
+    )
+    in_main = (F.col("main_blocks") > 0) & (F.col("component_id") == F.col("main"))
+    block = F.pmod(F.xxhash64("doc_id"), F.when(in_main, F.col("main_blocks")).otherwise(F.col("blocks")))
+    numbers = lambda n: F.filter(F.sequence(F.lit(0).cast("long"), n), lambda x: x < n)
+    partners = F.when(in_main, F.transform(numbers(F.col("blocks")), lambda x: F.struct(x.alias("i"), (-1 - F.col("block")).alias("j")))).otherwise(
+        F.concat(
+            F.transform(numbers(F.col("blocks")), lambda x: F.struct(F.least(x, "block").alias("i"), F.greatest(x, "block").alias("j"))),
+            F.transform(numbers(F.col("main_blocks")), lambda x: F.struct(F.col("block").alias("i"), (-1 - x).alias("j"))),
+        ))
+    # Neither the regions nor the ids have a size bound, so they are never broadcast.
+    cells = (
+        places.join(regions.hint("merge"), region).withColumn("block", block)
+        .select("doc_id", *region, F.explode(partners).alias("at")).select("doc_id", F.xxhash64(*region, "at.i", "at.j").alias("cell"))
+    )
+    near = stage(
+        cells.join(sets.hint("merge"), "doc_id").select("cell", "doc_id", "component_id", "signature")
+        .repartition("cell").sortWithinPartitions("cell")
+        .mapInArrow(_near_other_groups, "cell long, doc_id long, component_id long"), "near-other-groups",
+    )
+    return (
+        near.join(shingle_sets(docs, near.select("doc_id")).hint("merge"), "doc_id").select("cell", "component_id", "shingles")
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(_links_of_cells, "a long, b long").distinct()
+    )
+
+
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: size of its shingle set, and the smallest id of its group."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -191,6 +291,13 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     )
     links = confirm_links(docs, pairs)
     groups = components(links)
+    sets = stage(
+        distinct.select("doc_id", "signature").join(groups.toDF("doc_id", "component_id"), "doc_id", "left")
+        .select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"), "signature"), "grouped-sets",
+    )
+    between = stage(links_between_groups(docs, sets), "links-between-groups")
+    if not between.isEmpty():
+        groups = components(groups.toDF("a", "b").union(between))
     classes = classes.join(groups.toDF("first_id", "component_id"), "first_id", "left")
     classes = stage(classes.select(*same_set, F.coalesce("component_id", "first_id").alias("component_id")), "set-groups")
     found = sketches.select("doc_id", *same_set).join(classes, same_set, "left")

@@ -109,6 +109,15 @@ def test_near_copies_equal_brute_force(spark, odd, empty):
     assert near_copies.without_near_copies(odd).columns == odd.columns
 
 
+def test_one_pair_joins_two_dense_families(spark):
+    # Made-up texts: two families of 120 near copies, 67 % alike, and one off-centre member of each that are 79 % alike.
+    words = lambda name, n: [f"{name}19x{k}" for k in range(n)]
+    texts = [" ".join(words("p", 350) + words(side, 85) + [f"{side}{k}"]) for side in "ab" for k in range(120)]
+    texts += [" ".join(words("p", 350) + words(side, 45)) for side in "ab"]
+    groups = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {x.component_id for x in groups.collect()} == {0}
+
+
 def test_components_of_paths_and_stars(spark):
     pairs = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(7, 7), (3, 39)]
     found = dict(components(spark.createDataFrame(pairs, "a long, b long")).collect())
