@@ -195,6 +195,14 @@ def test_recurring_lines_keep_their_first_place(spark, odd, empty):
     assert recurring_lines.without_recurring_lines(empty).count() == 0
 
 
+def test_long_lines_stay_once(spark):
+    # Made-up lines of 60 words: one in three documents, one that differs in a number.
+    long = " ".join(f"{word}{'abcd'[k]}" for k in range(4) for word in LOREM[:15])
+    docs = spark.createDataFrame([(k, f"{'xyz'[k]} own\n{long}\n{long} {k}", "a", 0) for k in range(3)], SCHEMA)
+    got = {x.doc_id: x.text for x in recurring_lines.without_recurring_lines(docs).collect()}
+    assert got == {0: f"x own\n{long}\n{long} 0", 1: f"y own\n{long} 1", 2: f"z own\n{long} 2"}
+
+
 def test_licences():
     names = lambda text: licenses.licence_names(licenses.sentence_ids(text))
     assert names("Some prose.\nReleased under the MIT License.\nMore.") == ["MIT"]
