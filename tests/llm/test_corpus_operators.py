@@ -195,6 +195,14 @@ def test_recurring_lines_keep_their_first_place(spark, odd, empty):
     assert recurring_lines.without_recurring_lines(empty).count() == 0
 
 
+def test_common_values_are_no_part_of_a_template(spark):
+    # Made-up lines: 20 names and 20 sections, each in 20 documents, every combination in one.
+    names = "abcdefghijklmnopqrst"
+    docs = spark.createDataFrame(
+        [(20 * i + k, f"Posted by {a * 3} in {b * 4} of the forum", "a", 0) for i, a in enumerate(names) for k, b in enumerate(names)], SCHEMA)
+    assert [x.doc_id for x in recurring_lines.without_recurring_lines(docs).where("n_dropped = 0").collect()] == [0]
+
+
 def test_long_lines_stay_once(spark):
     # Made-up lines of 60 words: one in three documents, one that differs in a number.
     long = " ".join(f"{word}{'abcd'[k]}" for k in range(4) for word in LOREM[:15])
