@@ -1,7 +1,7 @@
 """Licences that documents name or contain, recognised sentence by sentence.
 
-Each sentence is normalised to lower-case words and mapped to the identifier of a known
-licence sentence. The identifiers of a document, in order, are then matched against ordered
+Each sentence is normalised to lower-case words and mapped to the identifiers of the known
+licence sentences in it. The identifiers of a document, in order, are then matched against ordered
 rules: longer sequences come first, so a text with the three BSD conditions is not taken
 for the two-clause licence. Identifiers that a rule has used are not used again.
 
@@ -20,7 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.stages import documents
 
-CUE = r"(?i)licen[cs]|permission|redistribut|rights reserved|warrant|public domain|copyright|spdx"
+#: Every known sentence holds one of these; only ``or-later``, which adds to another sentence, need not.
+CUE = (
+    r"(?i)licen[cs]|permission|redistribut|rights[^a-z0-9]+reserved|warrant|public[^a-z0-9]+domain|copyright|spdx"
+    r"|creative[^a-z0-9]+commons|cc[^a-z0-9]+by|cc0|bsd|provided[^a-z0-9]+as[^a-z0-9]+is|nor[^a-z0-9]+the[^a-z0-9]+names[^a-z0-9]+of"
+)
 
 #: Known licence sentences: identifier and a phrase that its normalised words hold. Where a
 #: phrase has a group, the group is the version and part of the identifier.
@@ -81,15 +85,15 @@ def sentence_ids(text: str) -> list[str]:
     found = []
     for sentence in _END.split(text):
         words = " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+        here = []
         for name, phrase in _SENTENCES:
-            if match := phrase.search(words):
+            for match in phrase.finditer(words):
                 version = next((x for x in match.groups() if x), "").strip()
-                found.append((match.start(), f"{name}:{version}"))
-                if name != "or-later":
-                    if late := _SENTENCES[9][1].search(words, match.end()):
-                        found.append((late.start(), "or-later:"))
-                    break
-    return [name for _, name in found]
+                here.append((match.start(), f"{name}:{version}"))
+        for _, name in sorted(here):
+            if found or name != "or-later:":
+                found.append(name)
+    return found
 
 
 def licence_names(identifiers: list[str]) -> list[str]:

@@ -220,6 +220,25 @@ def test_licences():
     assert names(conditions) == ["BSD-2-Clause"]
     assert names(conditions + " Neither the name of X nor the names of others may be used.") == ["BSD-3-Clause"]
     assert names("A driving licence was lost.") == []
+    assert names("Licensed under either the Apache License, Version 2.0 or the MIT License.") == ["Apache-2.0", "MIT"]
+
+
+def test_every_licence_sentence_passes_the_search(spark):
+    examples = {
+        "spdx": "SPDX-License-Identifier:MIT", "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "mit-notice": "copyright notice and this permission notice shall be included in all copies",
+        "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose", "as-is": 'provided "as is", without',
+        "bsd-redistribute": "Redistribution and use in source and binary forms", "bsd-source": "Redistributions of source code must retain",
+        "bsd-binary": "Redistributions in binary form must reproduce", "bsd-endorse": "Neither the name of X nor the names of others",
+        "agpl": "GNU Affero General Public License", "lgpl": "GNU Lesser General Public License", "gpl": "GNU General Public License",
+        "apache": "Apache License", "mozilla": "Mozilla Public License", "creative-commons": "This page is available under CC BY-SA 4.0",
+        "cc0": "Released under CC0", "mit": "MIT License", "bsd": "BSD 3-Clause", "rights-reserved": "All rights\nreserved",
+    }
+    assert set(examples) == {name for name, _ in licenses.SENTENCES} - {"or-later"}
+    found = licenses.with_licenses(spark.createDataFrame(list(examples.items()), "name string, text string")).collect()
+    assert all(x.row.name in [y.split(":")[0] for y in x.sentences] for x in found)
+    named = {x.row.name: x.licenses for x in found}
+    assert (named["creative-commons"], named["cc0"], named["bsd"]) == (["CC-BY-SA-4.0"], ["CC0-1.0"], ["BSD-3-Clause"])
 
 
 def test_licences_of_odd_rows(odd):
