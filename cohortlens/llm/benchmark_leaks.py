@@ -213,61 +213,63 @@ def _hit_words(automaton) -> Callable:
                 hit[text].update(range(begin - first, end - first))
                 found[text].update(items)
             yield pa.RecordBatch.from_arrays([
-                texts.rows.column("doc_id"), texts.rows.column("text"), pa.array(words.counts.astype(np.int64)),
+                texts.rows.column(0), texts.rows.column("text"), pa.array(words.counts.astype(np.int64)),
                 pa.array([sorted(x) for x in hit], pa.list_(pa.int32())),
                 pa.array([sorted(x) for x in found], pa.list_(pa.string())),
-            ], names=["doc_id", "text", "n_words", "hit", "items"])
+            ], names=texts.rows.schema.names)
 
     return scan
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: number of words, positions of the hit words, and the items with occurring windows."""
-    found = docs.select(
-        "doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("array<int>").alias("hit"),
+def _with_hits(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """``rows``, a column and the text, with the number of words, the hit positions and the items of all blocks."""
+    found = rows.select(
+        "*", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("array<int>").alias("hit"),
         F.lit(None).cast("array<string>").alias("items"),
     ).withColumns({"hit": F.coalesce("hit", F.array().cast("array<int>")), "items": F.coalesce("items", F.array().cast("array<string>"))})
-    for automaton in _automata(docs, items, window) or [docs.sparkSession.sparkContext.broadcast(PassageAutomaton([], window))]:
+    for automaton in _automata(rows, items, window) or [rows.sparkSession.sparkContext.broadcast(PassageAutomaton([], window))]:
         found = found.mapInArrow(_hit_words(automaton), found.schema)
-    return found.drop("text")
+    return found
 
 
-def _cut_passages(automaton) -> Callable:
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
-            words = find_words(texts, ALPHANUMERIC)
-            hit = np.zeros(len(words.start), bool)
-            for _, begin, end, _ in automaton.value.scan(texts, words):
-                hit[begin:end] = True
-            clean = texts.rows.column("text").to_pylist()
-            covered = texts.rows.column("covered").to_numpy().copy()
-            for text in np.flatnonzero(np.add.reduceat(np.append(hit, False), words.first[:-1]) * (words.counts > 0)):
-                at = slice(words.first[text], words.first[text + 1])
-                covered[text] = max(covered[text], hit[at].mean())
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], hit[at], [False]])))
-                kept, last = [], texts.offsets[text]
-                for begin, end in edges.reshape(-1, 2):
-                    kept.append(texts.data[last:words.start[at][begin]])
-                    last = words.end[at][end - 1]
-                kept.append(texts.data[last:texts.offsets[text + 1]])
-                clean[text] = np.concatenate(kept).tobytes().decode()
-            yield pa.RecordBatch.from_arrays(
-                [texts.rows.column("row"), pa.array(clean, pa.string()), pa.array(covered)], names=["row", "text", "covered"]
-            )
-
-    return cut
+def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per document: number of words, positions of the hit words, and the items with occurring windows."""
+    return _with_hits(docs.select("doc_id", "text"), items, window).drop("text")
+
+
+def _cut_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in text_slices(batches):
+        words = find_words(texts, ALPHANUMERIC)
+        clean = texts.rows.column("text").to_pylist()
+        covered = np.zeros(len(texts))
+        for text, places in enumerate(texts.rows.column("hit").to_pylist()):
+            if not places:
+                continue
+            at = slice(words.first[text], words.first[text + 1])
+            hit = np.zeros(words.counts[text], bool)
+            hit[places] = True
+            covered[text] = hit.mean()
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
+            kept, last = [], texts.offsets[text]
+            for begin, end in edges.reshape(-1, 2):
+                kept.append(texts.data[last:words.start[at][begin]])
+                last = words.end[at][end - 1]
+            kept.append(texts.data[last:texts.offsets[text + 1]])
+            clean[text] = np.concatenate(kept).tobytes().decode()
+        yield pa.RecordBatch.from_arrays(
+            [texts.rows.column("row"), pa.array(clean, pa.string()), pa.array(covered)], names=["row", "text", "covered"]
+        )
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, most_covered: float = MOST_COVERED) -> DataFrame:
     """The documents without leaked passages.
 
-    Passages are cut out of the text. A document of which they cover more than
+    Passages are cut out of the text once those of all items are known. A document of which they cover more than
     ``most_covered`` is dropped. All other texts and columns stay as they are.
     """
-    rows = docs.select(F.struct("*").alias("row"), "text", F.lit(0.0).alias("covered"))
-    for automaton in _automata(docs, items, window):
-        rows = rows.mapInArrow(_cut_passages(automaton), rows.schema)
-    return rows.where(F.col("covered") <= most_covered).select(
+    rows = _with_hits(docs.select(F.struct("*").alias("row"), "text"), items, window).select("row", "text", "hit")
+    row_type = rows.schema["row"].dataType.simpleString()
+    return rows.mapInArrow(_cut_passages, f"row {row_type}, text string, covered double").where(F.col("covered") <= most_covered).select(
         *[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]
     )
 

@@ -67,6 +67,18 @@ def test_benchmark_leaks_equal_the_statement(spark, odd, empty):
     assert benchmark_leaks.without_benchmark(empty, items).count() == 0
 
 
+def test_benchmark_blocks_cut_as_one(spark, monkeypatch):
+    # Made up: two items that overlap in the first text, and that cover 60 % of the second only together.
+    items = spark.createDataFrame([(1, " ".join(LOREM[:11])), (2, " ".join(LOREM[5:]))], "item_id long, text string")
+    apart = " ".join(LOREM[:11] + [f"own{k}" for k in range(14)] + LOREM[5:])
+    docs = spark.createDataFrame([(1, "before " * 20 + " ".join(LOREM) + " after"), (2, apart)], "doc_id long, text string")
+    whole = rows(benchmark_leaks.without_benchmark(docs, items))
+    assert whole == [(1, "before " * 20 + " after")]
+    blocks = benchmark_leaks.item_blocks
+    monkeypatch.setattr(benchmark_leaks, "item_blocks", lambda found: blocks(found, 11))
+    assert rows(benchmark_leaks.without_benchmark(docs, items)) == whole
+
+
 def test_automaton_finds_every_window_of_random_sequences():
     rng = np.random.default_rng(3)
     for _ in range(40):
