@@ -29,7 +29,12 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])(?:\+1[ .-])?\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d)"
+#: Card numbers as they are usually written: unbroken, by fours, or as 4-6-5 or 4-6-4 digits.
+_USUAL = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+#: After four fours, the next short number may belong to the card or not; the check digit tells.
+_FIVE = rf"\d{{4}}(?:[ -]\d{{4}}){{3}}[ -](?!{_USUAL})\d{{3,4}}(?!\d)"
+#: Digits in any other grouping are one number only up to where a usual one begins.
+CARD = rf"(?<!\d)(?<!(?:^|\D)-)(?:{_FIVE}|{_USUAL})|(?<![\d-])\d(?:(?:[ -](?!{_USUAL}))?\d){{12,18}}(?!\d)"
 ANY = "|".join((EMAIL, ADDRESS, PHONE, SOCIAL, DATE, CARD))
 
 FIRST_DAY = "1800-01-01"
@@ -97,6 +102,24 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(_characters(digits), F.lit(0), add)
 
 
+def _card_parts(value: Column) -> Column:
+    """The text before the card number in a found value, the number, and the text after it."""
+    none, five = F.lit(""), value.rlike(f"^{_FIVE}$")
+    first, last = F.left(value, F.lit(19)), F.right(value, F.lit(19))
+    return (
+        F.when(five & (check_sum(_digits(first)) == 0), F.array(none, first, F.substring(value, 20, 5)))
+        .when(five & (F.length(value) == 24), F.array(F.left(value, F.lit(5)), last, none))
+        .otherwise(F.array(none, value, none))
+    )
+
+
+def _card_pseudonym(value: Column, key: str) -> Column:
+    digits = _digits(value)
+    payload = permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    check = lambda x: ((10 - check_sum(F.concat(x, F.lit("0")))) % 10).cast("string")
+    return F.when(check_sum(digits) == 0, _in_format(value, _once(payload, lambda x: F.concat(x, check(x))))).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, or the value itself where it fails its check."""
     digits = _digits(value)
@@ -106,8 +129,7 @@ def pseudonym(value: Column, key: str) -> Column:
     as_octets = lambda x: F.concat_ws(".", *[F.conv(F.substring(x, 2 * k + 1, 2), 16, 10) for k in range(4)])
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     new_day = permuted(F.lpad(day.cast("string"), 5, "0"), key, "date").cast("int")
-    payload = permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    check = lambda x: ((10 - check_sum(F.concat(x, F.lit("0")))) % 10).cast("string")
+    card = lambda x: F.concat(x[0], _card_pseudonym(x[1], key), x[2])
     matches = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
         F.when(value.contains("@"), F.concat(
@@ -118,8 +140,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(matches(PHONE), F.concat(
             F.when(value.startswith("+1"), "+1").otherwise(""),
             _in_format(F.regexp_replace(value, r"^\+1", ""), permuted(F.right(digits, F.lit(10)), key, "phone"))))
-        .when(check_sum(digits) == 0, _in_format(value, _once(payload, lambda x: F.concat(x, check(x)))))
-        .otherwise(value)
+        .otherwise(_once(_card_parts(value), card))
     )
 
 

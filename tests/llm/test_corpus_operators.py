@@ -196,6 +196,15 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert pseudonyms.with_pseudonyms(odd, "key").where("n_replaced > 0").count() == 0
 
 
+def test_card_numbers_next_to_other_numbers(spark):
+    # Invented card numbers with right check digits, next to security codes, dates and other numbers.
+    cards = ["4539148803436467", "4539 1488 0343 6467", "3782 822463 10005", "4539-1488-0343-6467"]
+    texts = [f"{before}{card}{after}" for card in cards for before in ("", "12 ", "2024 ", "7-") for after in ("", " 123", " 12/25", " 1234", f" {cards[2]}")]
+    found = pseudonyms.with_pseudonyms(spark.createDataFrame([(x,) for x in texts], "text string"), "key").collect()
+    assert [x.text for x in found if any(card in x.text for card in cards)] == []
+    assert [len(x.text) for x in found] == [len(x) for x in texts]
+
+
 def test_recurring_lines_keep_their_first_place(spark, odd, empty):
     docs = spark.createDataFrame(
         [(k, f"own text number {'abcdefghijklmnopqrst'[k]}{k}x only here {k}\nSent by user {'abcdefghijklmnopqrst'[k] * 3} from the old office\nPage {k} of 20\nshort line", "a", 0) for k in range(20)], SCHEMA)
