@@ -25,12 +25,14 @@ from cohortlens.llm.wordscan import LOWER, NOT_SPACE, Texts, text_slices
 FEATURE_BITS = 18
 #: Labelled texts that the classifier is fitted on, at most.
 TRAINING_ROWS = 4000
-#: Training texts that must hold an n-gram before it counts.
-MIN_TEXTS = 10
+#: Share of the training texts that must hold an n-gram before it counts.
+LEAST_SHARE = 1 / 400
 #: Size of the log-count ratio from which an n-gram counts; the others tell nothing and are most of them.
 LEAST_RATIO = 0.7
 STEPS = 100
 RIDGE = 1e-5
+#: Features of training texts that the fit works on at a time.
+BLOCK = 1 << 19
 
 _PLAIN = np.where(NOT_SPACE, LOWER, 32).astype(np.uint64)
 
@@ -93,24 +95,42 @@ def _fit(labels: np.ndarray, parts: list[np.ndarray]) -> NgramModel:
     prior = float(np.log((ones + 0.5) / (n - ones + 1.0)))
     if not 0 < ones < n:
         return NgramModel(np.zeros(size, np.float32), prior)
-    lengths = np.array([len(x) for x in parts])
+    length = np.sqrt(np.maximum([len(x) for x in parts], 1))
     in_ones, in_all = np.zeros(size), np.zeros(size)
     for label, part in zip(labels, parts):  # a text holds each feature once
         in_ones[part] += label
         in_all[part] += 1
     ratio = np.log((in_ones + 1) / (ones + 2)) - np.log((in_all - in_ones + 1) / (n - ones + 2))
-    ratio[(in_all < MIN_TEXTS) | (np.abs(ratio) < LEAST_RATIO)] = 0
-    # Most features are not used, so those of all texts are never put together.
+    ratio[(in_all < n * LEAST_SHARE) | (np.abs(ratio) < LEAST_RATIO)] = 0
+    # Most features are not used. The others stand in one array, which the fit reads block by block.
     used = ratio != 0
-    kept = [part[used[part]] for part in parts]
-    row, feature = np.repeat(np.arange(n), [len(x) for x in kept]), np.concatenate(kept).astype(np.intp)
-    value = (ratio[feature] * 10 / np.sqrt(np.maximum(lengths, 1))[row]).astype(np.float32)
+    ends = np.cumsum([np.count_nonzero(used[part]) for part in parts])
+    features = np.empty(ends[-1], np.uint32)
+    for part, end in zip(parts, ends):
+        kept = part[used[part]]
+        features[end - len(kept):end] = kept
+    blocks, first = [], 0
+    while first < n:
+        start = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, start + BLOCK, "right")))
+        counts = np.diff(ends[first:last], prepend=start)
+        blocks.append((slice(first, last), features[start:ends[last - 1]], counts))
+        first = last
+    scale = ratio * 10
 
     def scores(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(row, value * weights[feature], n)
+        scaled, out = scale * weights, np.zeros(n)
+        for rows, part, counts in blocks:
+            filled = np.flatnonzero(counts)
+            if len(filled):
+                out[rows][filled] = np.add.reduceat(scaled[part], (np.cumsum(counts) - counts)[filled])
+        return out / length
 
     def gradient(errors: np.ndarray) -> np.ndarray:
-        return np.bincount(feature, value * errors[row], size)
+        out = np.zeros(size)
+        for rows, part, counts in blocks:
+            out += np.bincount(part, np.repeat((errors / length)[rows], counts), size)
+        return scale * out
 
     direction = np.ones(size)
     for _ in range(8):  # the largest curvature bounds the step
@@ -129,9 +149,9 @@ def _fit(labels: np.ndarray, parts: list[np.ndarray]) -> NgramModel:
     return NgramModel((weights * ratio * 10).astype(np.float32), float(bias))
 
 
-def chances(texts: Texts, model: NgramModel) -> np.ndarray:
-    """The chance of label 1 for each text."""
+def chances(texts: Texts, *models: NgramModel) -> np.ndarray:
+    """The chance of label 1 for each text; with several models, a row for each of them."""
     features, owner = ngram_features(texts)
-    total = np.bincount(owner, model.weights[features], len(texts))
-    number = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-    return 1 / (1 + np.exp(-(total / np.sqrt(number) + model.bias)))
+    number = np.sqrt(np.maximum(np.bincount(owner, minlength=len(texts)), 1))
+    found = [1 / (1 + np.exp(-(np.bincount(owner, x.weights[features], len(texts)) / number + x.bias))) for x in models]
+    return found[0] if len(models) == 1 else np.stack(found)

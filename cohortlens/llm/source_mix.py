@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights of domains that are only known for some documents.
 
-A classifier trained on the labelled documents gives every document its chance to belong to
-each domain, so a document counts for several domains in part. Each document then gets a
+Classifiers trained on the labelled documents, one for each domain, give every document its
+chance to belong to each, so a document counts for several domains in part. Each document then gets a
 rate: how often it appears in the mixed corpus. The rates minimise the squared relative
 error between the expected tokens of each domain and their targets, by projected gradient
 steps from a rate of 1 for all. Each step is scaled by how far the documents that can still
@@ -23,35 +23,48 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from cohortlens.llm.ngram_classifier import NgramModel, chances, fit_ngram_model
 from cohortlens.llm.stages import documents, stage
 from cohortlens.llm.toxicity import training_texts
 from cohortlens.llm.wordscan import NOT_SPACE, find_words, text_slices
 
-#: Target share of tokens of low-quality (label 0) and high-quality (label 1) text.
+#: The domains of the corpus: labels of low- and of high-quality text, and their target shares of tokens.
+QUALITY = (0, 1)
 QUALITY_TARGETS = (0.1, 0.9)
 STEPS = 60
 #: Error of every domain total, as a share of all tokens, at which the fit is done.
 TOLERANCE = 1e-4
 
 
-def with_domains(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
-    """A struct ``row`` of all columns, the tokens of the text and its chance for each of two domains."""
+def fit_domains(docs: DataFrame, labels: DataFrame, label: str, domains: Sequence) -> list[NgramModel]:
+    """A classifier for each of the values ``domains`` of the column ``label``; of two domains, only for the second."""
+    asked = domains[1:] if len(domains) == 2 else domains
+    return [
+        fit_ngram_model(training_texts(docs, labels.select("doc_id", (F.col(label) == x).cast("int").alias("inside")), "inside"))
+        for x in asked
+    ]
+
+
+def with_domains(docs: DataFrame, models: Sequence[NgramModel], text: str = "text") -> DataFrame:
+    """A struct ``row`` of all columns, the tokens of the text and its chance for each domain.
+
+    The chances of a document add up to one. A single model tells two domains apart.
+    """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batches):
-            second = chances(texts, model)
-            both = np.stack([1 - second, second], 1).ravel()
+            found = np.atleast_2d(chances(texts, *models))
+            found = np.vstack([1 - found, found]) if len(models) == 1 else found / found.sum(0)
             yield pa.RecordBatch.from_arrays([
                 texts.rows.column("row"), pa.array(find_words(texts, NOT_SPACE).counts.astype(np.int64)),
-                pa.FixedSizeListArray.from_arrays(pa.array(both), 2).cast(pa.list_(pa.float64())),
+                pa.FixedSizeListArray.from_arrays(pa.array(found.T.ravel()), len(found)).cast(pa.list_(pa.float64())),
             ], names=["row", "n_tokens", "domains"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(read, f"row {row_type}, n_tokens long, domains array<double>")
+    return rows.mapInArrow(read, StructType([
+        rows.schema["row"], StructField("n_tokens", LongType()), StructField("domains", ArrayType(DoubleType()))]))
 
 
 def _rates(domains: np.ndarray, steps: Sequence[np.ndarray], least: float) -> np.ndarray:
@@ -137,12 +150,14 @@ def copies(rate: str, doc_id: str):
     return (F.floor(rate) + (chance < F.col(rate) - F.floor(rate)).cast("long")).alias("copies")
 
 
-def mixed(docs: DataFrame, labels: DataFrame, targets: Sequence[float] = QUALITY_TARGETS, least: float = 1.0) -> DataFrame:
-    """The corpus mixed by quality: each document as often as its rate says, columns unchanged."""
-    model = fit_ngram_model(training_texts(docs, labels, "quality"))
-    rows = with_domains(docs, model)
-    narrow = stage(rows.select("n_tokens", "domains"), "domains")
-    out = with_rates(rows, fit_rates(narrow, targets, least), least)
+def mixed(docs: DataFrame, labels: DataFrame, targets: Sequence[float] = QUALITY_TARGETS, least: float = 1.0,
+          label: str = "quality", domains: Sequence = QUALITY) -> DataFrame:
+    """The corpus mixed to target shares of domains: each document as often as its rate says, columns unchanged.
+
+    The domains are values of the column ``label`` of ``labels``.
+    """
+    rows = stage(with_domains(docs, fit_domains(docs, labels, label, domains)), "domains")
+    out = with_rates(rows, fit_rates(rows, targets, least), least)
     return out.select("row", copies("rate", "row.doc_id")).select(
         "row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
     ).select("row.*")
@@ -151,8 +166,8 @@ def mixed(docs: DataFrame, labels: DataFrame, targets: Sequence[float] = QUALITY
 def mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
     """For every document of the corpus its domain chances, its rate and its copies in the mix."""
     docs = documents(spark, tables)
-    model = fit_ngram_model(training_texts(docs, documents(spark, tables, "labels"), "quality"))
-    rows = stage(with_domains(docs.select("doc_id", "text"), model).select("row.doc_id", "n_tokens", "domains"), "domains")
+    models = fit_domains(docs, documents(spark, tables, "labels"), "quality", QUALITY)
+    rows = stage(with_domains(docs.select("doc_id", "text"), models).select("row.doc_id", "n_tokens", "domains"), "domains")
     return with_rates(rows, fit_rates(rows, QUALITY_TARGETS)).select(
         "doc_id", "n_tokens", F.col("domains")[1].alias("high_quality"), "rate", copies("rate", "doc_id")
     )

@@ -2,7 +2,8 @@
 
 A null text counts as empty and gets the score of a text without n-grams. Documents without
 a label are scored like all others. Without labelled rows the score is the same for every
-text, and below 0.5.
+text, and below 0.5. Rows that repeat a document get the same score each, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cohortlens.llm.ngram_classifier import TRAINING_ROWS, NgramModel, chances, fit_ngram_model
 from cohortlens.llm.stages import documents
@@ -28,8 +30,7 @@ def with_toxicity(docs: DataFrame, model: NgramModel, text: str = "text") -> Dat
             )
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(score, f"row {row_type}, score double")
+    return rows.mapInArrow(score, StructType([rows.schema["row"], StructField("score", DoubleType())]))
 
 
 def in_test_fold(doc_id: Column) -> Column:

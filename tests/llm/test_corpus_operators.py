@@ -146,6 +146,27 @@ def test_classifier_holds_on_unseen_texts(spark, odd):
     assert ngram_classifier.fit_ngram_model(spark.createDataFrame([], "text string, label int")).bias < 0
 
 
+def test_few_labels_are_enough(spark):
+    # Made-up bad words in half of twenty texts.
+    rows = [(f"{' '.join(LOREM[k % 7:k % 7 + 6])} {'grumblefy' * (k % 2)}", k % 2) for k in range(20)]
+    model = ngram_classifier.fit_ngram_model(spark.createDataFrame(rows, "text string, label int"))
+    found = toxicity.with_toxicity(spark.createDataFrame([("some grumblefy text",), ("some other text",)], "`a text` string"), model, "a text").collect()
+    assert found[0].score > 0.5 > found[1].score
+
+
+def test_mixing_of_three_domains(spark):
+    words = {"news": "minister election report", "code": "return lambda import", "chat": "hello thanks lol"}
+    docs = spark.createDataFrame(
+        [(k, f"{words[d]} {' '.join(LOREM[k % 9:k % 9 + 4])}") for k, d in enumerate(list(words) * 60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, d) for k, d in enumerate(list(words) * 60)], "doc_id long, domain string")
+    models = source_mix.fit_domains(docs, labels, "domain", list(words))
+    found = source_mix.with_domains(docs, models).collect()
+    assert all(int(np.argmax(x.domains)) == x.row.doc_id % 3 and abs(sum(x.domains) - 1) < 1e-9 for x in found)
+    out = source_mix.mixed(docs, labels, (0.2, 0.3, 0.5), 1.0, "domain", list(words))
+    share = [out.where(f"doc_id % 3 = {k}").count() / out.count() for k in range(3)]
+    assert out.columns == docs.columns and np.allclose(share, (0.2, 0.3, 0.5), atol=0.06)
+
+
 def test_mixing_meets_its_targets(spark):
     rng = np.random.default_rng(2)
     data = [(k, int(n), [float(1 - p), float(p)]) for k, (n, p) in enumerate(zip(rng.integers(0, 90, 500), rng.random(500) ** 0.3))]
@@ -196,6 +217,22 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert pseudonyms.with_pseudonyms(odd, "key").where("n_replaced > 0").count() == 0
 
 
+def test_long_runs_of_letters_and_the_key(spark, capsys):
+    # Invented addresses and numbers around a million letters without a space.
+    text = f"first.one@mail.example.com {'Ab1' * 350_000} last@mail.example.com 123-45-6789 000-12-3456"
+    docs = spark.createDataFrame([(1, text, 5)], "doc_id long, text string, n_replaced int")
+    found = pseudonyms.with_pseudonyms(docs, "a-secret-of-the-test")
+    found.explain(True)
+    assert "a-secret-of-the-test" not in capsys.readouterr().out
+    row = found.first()
+    assert found.columns == docs.columns and row.n_replaced == 3 and len(row.text) == len(text)
+    assert "first.one@" not in row.text and "last@" not in row.text and row.text.endswith(" 000-12-3456")
+    numbers = spark.createDataFrame([(f"{k:03d}-{k % 99 + 1:02d}-{k + 1:04d}",) for k in range(1, 600)], "text string")
+    new = [x.text for x in pseudonyms.with_pseudonyms(numbers, "key").collect()]
+    assert len(set(new)) == 599 and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in new)
+    assert pseudonyms.with_pseudonyms(docs.limit(0), "key").count() == 0
+
+
 def test_card_numbers_next_to_other_numbers(spark):
     # Invented card numbers with right check digits, next to security codes, dates and other numbers.
     cards = ["4539148803436467", "4539 1488 0343 6467", "3782 822463 10005", "4539-1488-0343-6467"]
@@ -216,6 +253,15 @@ def test_recurring_lines_keep_their_first_place(spark, odd, empty):
     assert recurring_lines.without_recurring_lines(empty).count() == 0
 
 
+def test_headings_stay_and_equal_lines_go(spark):
+    # Made-up headings of one form, and one line that two documents share.
+    lands = "France Spain Italy Norway Greece Poland Sweden Ireland Iceland Austria Hungary Romania".split()
+    docs = spark.createDataFrame([(k, f"History of {x}\n{'a line like this' if k < 2 else x}", 9) for k, x in enumerate(lands)], "doc_id long, text string, n_lines int")
+    found = {x.doc_id: (x.text, x.n_lines, x.n_dropped) for x in recurring_lines.without_recurring_lines(docs).collect()}
+    assert found[0] == ("History of France\na line like this", 2, 0) and found[1] == ("History of Spain", 2, 1)
+    assert all(found[k] == (f"History of {lands[k]}\n{lands[k]}", 2, 0) for k in range(2, 12))
+
+
 def test_common_values_are_no_part_of_a_template(spark):
     # Made-up lines: 20 names and 20 sections, each in 20 documents, every combination in one.
     names = "abcdefghijklmnopqrst"
@@ -236,7 +282,7 @@ def test_licences():
     names = lambda text: licenses.licence_names(licenses.sentence_ids(text))
     assert names("Some prose.\nReleased under the MIT License.\nMore.") == ["MIT"]
     assert names("Licensed under the Apache License, Version 2.0.") == ["Apache-2.0"]
-    assert names("under the GNU General Public License, version 3, or (at your option) any later version.") == ["GPL-3-or-later"]
+    assert names("under the GNU General Public License, version 3, or (at your option) any later version.") == ["GPL-3.0-or-later"]
     conditions = "Redistribution and use in source and binary forms are permitted. Redistributions of source code must retain this. Redistributions in binary form must reproduce this."
     assert names(conditions) == ["BSD-2-Clause"]
     assert names(conditions + " Neither the name of X nor the names of others may be used.") == ["BSD-3-Clause"]
@@ -244,6 +290,37 @@ def test_licences():
     assert names("Licensed under either the Apache License, Version 2.0 or the MIT License.") == ["Apache-2.0", "MIT"]
 
 
+#: How texts usually name each licence.
+NOTICES = {
+    "// SPDX-License-Identifier: MIT": ["MIT"], "# SPDX-License-Identifier: Apache-2.0 OR BSD-3-Clause": ["Apache-2.0", "BSD-3-Clause"],
+    "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"], "SPDX-License-Identifier: CC-BY-SA-4.0": ["CC-BY-SA-4.0"],
+    "MIT Licence": ["MIT"], "Distributed under GPLv3.": ["GPL-3.0"], "License: GPL-2.0": ["GPL-2.0"], "LGPL v2.1": ["LGPL-2.1"],
+    "AGPLv3": ["AGPL-3.0"], "License: Apache-2.0": ["Apache-2.0"], "Apache License 2": ["Apache-2.0"], "MPL 2.0": ["MPL-2.0"],
+    "GNU Lesser General Public License v3.0": ["LGPL-3.0"], "Mozilla Public License 1.1": ["MPL-1.1"], "New BSD License": ["BSD-3-Clause"],
+    "Simplified BSD License, a 2-clause BSD license": ["BSD-2-Clause"], "Zero-Clause BSD": ["0BSD"], "Academic Free License v3.0": ["AFL-3.0"],
+    "Artistic License 2.0": ["Artistic-2.0"], "THE BEER-WARE LICENSE": ["Beerware"], "Boost Software License - Version 1.0": ["BSL-1.0"],
+    "Business Source License 1.1": ["BUSL-1.1"], "Common Development and Distribution License (CDDL) Version 1.0": ["CDDL-1.0"],
+    "CeCILL Free Software License Agreement v2.1": ["CECILL-2.1"], "Common Public License Version 1.0": ["CPL-1.0"],
+    "Educational Community License, Version 2.0": ["ECL-2.0"], "Elastic License 2.0": ["Elastic-2.0"], "Eclipse Public License - v 2.0": ["EPL-2.0"],
+    "European Union Public Licence (EUPL) v1.2": ["EUPL-1.2"], "GNU Free Documentation License, Version 1.3": ["GFDL-1.3"],
+    "IBM Public License Version 1.0": ["IPL-1.0"], "The Software shall be used for Good, not Evil. See the license": ["JSON"],
+    "LaTeX Project Public License v1.3c": ["LPPL-1.3c"], "Microsoft Public License": ["MS-PL"], "Microsoft Reciprocal License": ["MS-RL"],
+    "Licensed under Mulan PSL v2": ["MulanPSL-2"], "University of Illinois/NCSA Open Source License": ["NCSA"], "Open Database License (ODbL) v1.0": ["ODbL-1.0"],
+    "Open Data Commons Attribution License v1.0": ["ODC-By-1.0"], "SIL Open Font License, Version 1.1": ["OFL-1.1"], "Open Software License 3.0": ["OSL-3.0"],
+    "OpenSSL License": ["OpenSSL"], "Public Domain Dedication and License v1.0": ["PDDL-1.0"], "The PHP License, version 3.01": ["PHP-3.01"],
+    "The PostgreSQL Licence": ["PostgreSQL"], "Python Software Foundation License Version 2": ["PSF-2"], "Q Public License version 1.0": ["QPL-1.0"],
+    "Ruby's license": ["Ruby"], "Server Side Public License, version 1": ["SSPL-1"], "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "Universal Permissive License v 1.0": ["UPL-1.0"], "VIM LICENSE": ["Vim"], "WTFPL": ["WTFPL"], "X11 License": ["X11"],
+    "Zope Public License (ZPL)": ["ZPL"], "zlib License": ["Zlib"], "Apache helicopters and the MIT campus": [], "My GPL 3 friends": ["GPL-3.0"],
+}
+
+
+def test_licences_by_their_usual_notices(spark):
+    found = licenses.with_licenses(spark.createDataFrame([(x,) for x in NOTICES], "`the text` string"), "the text").collect()
+    assert {x.row["the text"]: x.licenses for x in found} == NOTICES
+    assert licenses.with_licenses(spark.createDataFrame([], "text string")).count() == 0
+
+
 def test_every_licence_sentence_passes_the_search(spark):
     examples = {
         "spdx": "SPDX-License-Identifier:MIT", "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
