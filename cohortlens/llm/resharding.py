@@ -7,6 +7,8 @@ a fixed order, and each transfer takes one contiguous block of them, so a docume
 shard follows from the bytes before it. Those are counted in small groups of documents and
 then over the groups, so no task sorts or numbers a whole shard.
 
+Only shards that gain or lose documents are written again; the others are read where they are.
+
 Sizes come out equal up to about one document for each transfer. A null text has size 1.
 Rows that repeat a document are placed each on their own. An empty table stays empty.
 """
@@ -25,6 +27,8 @@ NEW_SHARDS = 16
 SOURCE_SHARDS = 12
 #: Documents that are ordered and numbered together.
 GROUP_ROWS = 2000
+#: Documents that a file of a shard holds.
+FILE_ROWS = 100_000
 
 
 def cheapest_transfers(sizes: Sequence[int], capacities: Sequence[int]) -> dict[tuple[int, int], int]:
@@ -145,22 +149,38 @@ def shard_of_source(source: str = "source") -> Column:
     return F.pmod(F.xxhash64(F.coalesce(F.col(source), F.lit(""))), F.lit(SOURCE_SHARDS))
 
 
-def resharded(docs: DataFrame, shards: int = NEW_SHARDS) -> DataFrame:
-    """Documents kept by source, dealt anew to equal shards: all columns, and shard and slot."""
-    rows = sized(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"), shard_of_source())
-    return with_new_shards(rows, shards=shards).select("row.*", "old_shard", "shard", "slot")
+def resharded(docs: DataFrame, shards: int = NEW_SHARDS, capacities: Sequence[int] | None = None) -> DataFrame:
+    """Documents dealt anew to shards, equal ones if no capacities are given: all columns, old_shard, shard and slot.
+
+    Where ``docs`` has a column ``shard``, it tells where each document is now; otherwise the
+    documents are taken to be kept by ``source``. Columns with the names of the new ones are replaced.
+    """
+    now = F.col("row.shard") if "shard" in docs.columns else shard_of_source("row.source")
+    rows = sized(docs.select(F.struct("*").alias("row"), "doc_id", "text"), now)
+    return with_new_shards(rows, capacities, shards).select(
+        *[F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("old_shard", "shard", "slot")], "old_shard", "shard", "slot")
 
 
-def write_changed_shards(placed: DataFrame, folder: str) -> list[int]:
-    """Write the shards that gain or lose documents to ``folder``, one sub-folder each.
+def write_shards(placed: DataFrame, folder: str, now_in: str | None = None) -> DataFrame:
+    """Write resharded documents to ``folder``, one sub-folder for each shard, and return them as written.
 
-    Shards that keep exactly what they hold are not written; the result lists those that are.
-    ``folder`` must not exist.
+    ``now_in`` is the folder that holds the old shards in this form. Then only shards that gain
+    or lose documents are written, and the others are read from there. ``folder`` must not exist.
     """
-    changed = placed.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
-    numbers = sorted(x.shard for x in changed.collect())
-    placed.where(F.col("shard").isin(numbers)).repartition("shard").write.partitionBy("shard").parquet(folder)
-    return numbers
+    spark, kept = placed.sparkSession, []
+    if now_in:
+        moved = placed.where("old_shard != shard").select(F.explode(F.array("old_shard", "shard")).alias("shard")).distinct()
+        changed = [x.shard for x in moved.collect()]
+        kept = [x.shard for x in placed.where(~F.col("shard").isin(changed)).select("shard").distinct().collect()]
+        placed = placed.where(F.col("shard").isin(changed))
+    columns = [c for c in placed.columns if c != "old_shard"]
+    # Each task writes a block of a shard, so that no shard has to fit a task.
+    placed.select(columns).repartition("shard", F.floor(F.col("slot") / FILE_ROWS)).write.partitionBy("shard").parquet(folder)
+    schema = placed.select(columns).schema
+    found = spark.read.schema(schema).parquet(folder).select(columns)
+    if kept:
+        found = found.union(spark.read.schema(schema).parquet(now_in).where(F.col("shard").isin(kept)).select(columns))
+    return found
 
 
 def resharding_report(spark: SparkSession, tables: str) -> DataFrame:

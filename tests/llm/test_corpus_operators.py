@@ -199,6 +199,21 @@ def test_resharding_places_every_row_once(spark, odd, empty):
     assert resharding.resharded(empty).count() == 0
 
 
+def test_only_changed_shards_are_written(spark, tmp_path):
+    docs = spark.createDataFrame([(k, "x" * 9, k // 100, None) for k in range(400)], "doc_id long, text string, shard int, slot long")
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    before = resharding.write_shards(resharding.resharded(docs, capacities=[1000] * 4), first)
+    # The last two shards trade a fifth of their bytes; the others keep theirs.
+    after = resharding.write_shards(resharding.resharded(before, capacities=[1000, 1000, 800, 1200]), second, first)
+    assert sorted(x.name for x in (tmp_path / "second").glob("shard=*")) == ["shard=2", "shard=3"]
+    assert after.columns == ["doc_id", "text", "slot", "shard"] or after.columns == ["doc_id", "text", "shard", "slot"]
+    found = after.collect()
+    assert sorted(x.doc_id for x in found) == list(range(400))
+    for shard, n in enumerate((100, 100, 80, 120)):
+        assert sorted(x.slot for x in found if x.shard == shard) == list(range(n))
+    assert all(x.shard == x.doc_id // 100 for x in found if x.doc_id < 200)
+
+
 def test_pseudonyms_keep_format_and_links(spark, odd):
     # Invented values: a card number with a right check digit and one without, and a date that does not exist.
     text = "Pay 4539 1488 0343 6467 or 4539148803436467, not 4539148803436468. Born 1984-02-29 or 1984-02-30, ip 10.0.300.1 and 10.0.30.1, call +1 (212) 555-0100 or ab.9@mail.example.com."
