@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.benchmark_leaks import without_benchmark
 from cohortlens.llm.near_copies import without_near_copies
-from cohortlens.llm.resharding import resharded
+from cohortlens.llm.resharding import resharded, write_shards
 from cohortlens.llm.source_mix import mixed
-from cohortlens.llm.stages import documents, stage
+from cohortlens.llm.stages import documents, stage, stage_folder
 from cohortlens.llm.toxicity import without_toxic
 
 
@@ -39,8 +39,8 @@ def mix_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the equal-sized shard and the place in it that they go to."""
-    return resharded(docs)
+    """Documents written as equal-sized shards, with the shard of each and its place there."""
+    return write_shards(resharded(docs), stage_folder(docs, "shards"))
 
 
 STAGES = [
