@@ -21,8 +21,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from zlib import crc32
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +35,6 @@ LEAST_LETTERS, LEAST_COUNT = 5, 3
 FORM_FACTOR = 2
 #: Words up to which a node is a leaf.
 LEAF_WORDS = 64
-#: One run in so many loses a letter in ``with_slips``.
-SLIP_RATE = 97
 #: Different words that a task counts before it hands on its counts.
 WORDS_AT_ONCE = 200_000
 
@@ -45,42 +42,25 @@ _LOWER = bytes(x + 32 if 65 <= x <= 90 else x for x in range(256))
 FORWARDS, BACKWARDS, END = ">", "<", "."
 
 
-def as_written(doc_id: str, word: str) -> str:
-    return word
-
-
-def with_slips(doc_id: str, word: str) -> str:
-    """The word, or for one in 97 pairs of document and word, chosen by checksum, the word without one letter."""
-    h = crc32(f"{doc_id}:{word}".encode())
-    if h % SLIP_RATE:
-        return word
-    at = h % len(word)
-    return word[:at] + word[at + 1:]
-
-
-def word_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_letters: int = LEAST_LETTERS,
-                spelled: Callable[[str, str], str] = as_written) -> DataFrame:
-    """(word, n) of all runs of Latin letters, A-Z in lower case, of ``least_letters`` or more.
-
-    ``spelled`` gives the spelling that counts for a word of a document.
-    """
+def word_counts(docs: DataFrame, text: str = "text", least_letters: int = LEAST_LETTERS) -> DataFrame:
+    """(word, n) of all runs of Latin letters, A-Z in lower case, of ``least_letters`` or more."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            words = [x for x in total if len(x) >= least_letters]
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([total[x] for x in words], pa.int64())], names=["word", "n"])
+
         for batch in batches:
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                found = Counter(LETTERS.findall((text or "").encode().translate(_LOWER).decode()))
-                for word, n in found.items():
-                    word = spelled(name or "", word)
-                    if len(word) >= least_letters:
-                        total[word] += n
+            for text in batch.column("text").to_pylist():
+                total.update(LETTERS.findall((text or "").encode().translate(_LOWER).decode()))
                 if len(total) >= WORDS_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(total.keys()), pa.array(total.values(), pa.int64())], names=["word", "n"])
+                    yield counted()
                     total.clear()
-        if total:
-            yield pa.RecordBatch.from_arrays([pa.array(total.keys()), pa.array(total.values(), pa.int64())], names=["word", "n"])
+        yield counted()
 
-    rows = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(text).alias("text"))
     return rows.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -154,13 +134,11 @@ def spelling_forms(words: DataFrame) -> DataFrame:
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def spelling_variants(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_count: int = LEAST_COUNT,
-                      spelled: Callable[[str, str], str] = as_written) -> DataFrame:
-    """The words of the documents that occur ``least_count`` times or more, with the form that each is a variant of."""
-    counts = word_counts(docs, doc_id, text, spelled=spelled)
-    return spelling_forms(stage(counts.where(F.col("n") >= least_count), "words"))
+def spelling_variants(docs: DataFrame, text: str = "text", least_count: int = LEAST_COUNT) -> DataFrame:
+    """The words that occur ``least_count`` times or more, with the form that each is a variant of."""
+    return spelling_forms(stage(word_counts(docs, text).where(F.col("n") >= least_count), "words"))
 
 
 def spelling_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Spelling variants of the corpus, with a known share of letters left out to measure them by."""
-    return spelling_variants(documents(spark, tables), spelled=with_slips)
+    """Spelling variants of the corpus."""
+    return spelling_variants(documents(spark, tables))
