@@ -13,7 +13,9 @@ block. Candidates are confirmed on the full shingle sets, and documents linked b
 pairs, directly or through others, form one group. This joins dense families with few pairs.
 
 Larger regions that then still hold several groups are compared once more and in full, and
-every candidate pair between two groups is tested on the full sets too. Pairs within a group could change
+every candidate pair between two groups is tested on the full sets too. Where more than a block
+of sets share the first hash, a region is what shares the next two as well: two sets at the limit
+still meet in one of the twelve trees in 998 of 1,000 cases, and more similar ones more often. Pairs within a group could change
 nothing, so the groups are those of all candidate pairs. A region above the size of a block
 is dealt to tasks as pairs of blocks, without those that lie in its largest group alone.
 
@@ -46,6 +48,8 @@ TREES = 12
 NEIGHBOURS = 8
 #: Sets of a large region that are compared with each other at a time.
 BLOCK = 1024
+#: Hashes that the sets of a region share where one hash leaves more than a block.
+DEEP_HASHES = 3
 #: Partners that a set of a large region is paired with: the most similar, and the most central.
 BEST, CENTRAL = 4, 4
 #: Share of equal hashes from which a pair is confirmed on the full sets. An estimate from
@@ -232,8 +236,12 @@ def links_between_groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of groups linked in the larger regions of ``sets`` (doc_id, component_id, signature)."""
     step = 4 * HASHES // TREES
     places = sets.select("doc_id", "component_id", F.posexplode(F.array(*[
-        F.substring("signature", tree * step + 1, 4) for tree in range(TREES)])).alias("tree", "first"))
+        F.substring("signature", tree * step + 1, 4 * DEEP_HASHES) for tree in range(TREES)])).alias("tree", "deep")
+    ).withColumn("first", F.substring("deep", 1, 4))
     region = ["tree", "first"]
+    large = places.groupBy(*region).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+    places = places.join(large.hint("merge"), region, "left").select(
+        "doc_id", "component_id", "tree", F.when(F.col("n").isNotNull(), F.col("deep")).otherwise(F.col("first")).alias("first"))
     regions = (
         places.groupBy(*region, "component_id").agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*region).agg(F.sum("n").alias("n"), F.max("n").alias("n_main"), F.max_by("component_id", "n").alias("main"))

@@ -62,31 +62,31 @@ def ngram_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return found & np.uint32((1 << FEATURE_BITS) - 1), found >> np.uint32(FEATURE_BITS)
 
 
-def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    labels, parts = [], []
     for texts in text_slices(batches):
         features, text = ngram_features(texts)
-        cuts = np.searchsorted(text, np.arange(1, len(texts)))
-        rows = [part.tobytes() for part in np.split(features, cuts)]
-        yield pa.RecordBatch.from_arrays(
-            [texts.rows.column("label"), pa.array(rows, pa.binary())], names=["label", "features"]
-        )
+        parts += [x.copy() for x in np.split(features, np.searchsorted(text, np.arange(1, len(texts))))]
+        labels.append(texts.rows.column("label").to_numpy())
+    if labels:
+        model = _fit(np.concatenate(labels).astype(np.float32), parts)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
 
 
 def fit_ngram_model(labelled: DataFrame, text: str = "text", label: str = "label",
-                 max_rows: int = TRAINING_ROWS) -> NgramModel:
+                    max_rows: int = TRAINING_ROWS) -> NgramModel:
     """Fit the classifier on rows with a text and a label of 0 or 1.
 
     At most ``max_rows`` rows are used; the caller chooses which when there are more. Rows
-    without a label are left out.
+    without a label are left out. One task fits the model, and only its weights reach the driver.
     """
-    rows = (
+    found = (
         labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-        .where("label IS NOT NULL").limit(max_rows)
-        .mapInArrow(_feature_rows, "label int, features binary").toArrow()
+        .where("label IS NOT NULL").limit(max_rows).mapInArrow(_fitted, "weights binary, bias double").collect()
     )
-    labels = rows.column("label").to_numpy().astype(np.float32)
-    parts = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("features")]
-    return _fit(labels, parts)
+    if not found:
+        return _fit(np.empty(0, np.float32), [])
+    return NgramModel(np.frombuffer(found[0].weights, np.float32), found[0].bias)
 
 
 def _fit(labels: np.ndarray, parts: list[np.ndarray]) -> NgramModel:

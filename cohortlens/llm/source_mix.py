@@ -156,8 +156,10 @@ def mixed(docs: DataFrame, labels: DataFrame, targets: Sequence[float] = QUALITY
 
     The domains are values of the column ``label`` of ``labels``.
     """
-    rows = stage(with_domains(docs, fit_domains(docs, labels, label, domains)), "domains")
-    out = with_rates(rows, fit_rates(rows, targets, least), least)
+    rows = with_domains(docs, fit_domains(docs, labels, label, domains))
+    # Only the numbers are stored. Reading the texts a second time costs less than a copy of them.
+    narrow = stage(rows.select("n_tokens", "domains"), "domains")
+    out = with_rates(rows, fit_rates(narrow, targets, least), least)
     return out.select("row", copies("rate", "row.doc_id")).select(
         "row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
     ).select("row.*")
