@@ -49,3 +49,7 @@ def redelivered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "customer_accounts")
+
+
+def account_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "account_changes")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-TABLES = ("invoice_lines", "landing_lines", "redelivered_lines", "customer_accounts")
+TABLES = ("invoice_lines", "landing_lines", "redelivered_lines", "customer_accounts", "account_changes")
 
 
 def data_dir(scale: str = "sf0.001") -> str:
