@@ -20,6 +20,7 @@ from cohortlens.operators import rfm as R
 from cohortlens.operators import segments as S
 from cohortlens.operators.quality import dq_checks as _dq_checks
 from cohortlens.operators.quality import dataset_targets as _dataset_targets
+from cohortlens.plans.exports import export_segments
 from cohortlens.sources.storage import workspace, write_table
 from cohortlens.sources.tables import customer_accounts, invoice_lines
 
@@ -253,7 +254,9 @@ def enriched(spark, source_dir, job):
 
 
 def enriched_segments(spark, source_dir):
-    return enriched(spark, source_dir, "enriched_segments")
+    """The enriched segments as written to their CSV file with header."""
+    path = f"{workspace(spark, source_dir, 'enriched_segments')}/enriched_csv"
+    return export_segments(enriched(spark, source_dir, "enriched_segments"), path)
 
 
 def segment_counts(spark, source_dir):

@@ -1,8 +1,8 @@
 """Loading delivered export files into the raw invoice table.
 
 A delivered file replaces all rows that the raw table holds of it, also when it has no data
-line left. The merged table is written to the folder of the run, so readers of the table
-before it are never disturbed, and merging the same delivery again gives the same table. A
+line left. Only the delivered files are written (see ``cohortlens.sources.raw_store``), later
+deliveries add to earlier ones, and merging the same delivery again gives the same table. A
 resent copy under another name is another file and stays.
 """
 
@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import strip_trailing_cr
+from cohortlens.operators.clean import clean_transactions
+from cohortlens.operators.cohort import first_purchase
+from cohortlens.operators.rfm import population_medians, rfm_features
+from cohortlens.operators.segments import rule_segments
 from cohortlens.sources import landing as L
-from cohortlens.sources.storage import workspace, write_table
+from cohortlens.sources.raw_store import deliver, raw_table
+from cohortlens.sources.storage import job_folder, workspace, write_table
 from cohortlens.sources.tables import RAW_COLUMNS, invoice_lines, landing_lines, redelivered_lines
 
 
@@ -30,13 +35,6 @@ def load_files(lines: DataFrame, parsed_path: str) -> tuple[DataFrame, DataFrame
     return L.loaded_rows(table), L.rejected_rows(table)
 
 
-def merged_raw(raw: DataFrame, loaded: DataFrame, files: DataFrame) -> DataFrame:
-    """``raw`` with the rows of the delivered ``files`` (file_name) replaced by those loaded from them."""
-    columns = [*RAW_COLUMNS, "source_file"]
-    kept = raw.join(files.select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
-    return kept.select(*columns).unionByName(loaded.withColumn("source_file", F.col("file_name")).select(*columns))
-
-
 def merge_report(raw: DataFrame, loaded: DataFrame, rejected: DataFrame, files: DataFrame) -> DataFrame:
     """Per delivered file: rows it replaces, adds and leaves as they were, and lines rejected.
 
@@ -66,8 +64,9 @@ def merge_report(raw: DataFrame, loaded: DataFrame, rejected: DataFrame, files:
 
 
 def load_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    ws = workspace(spark, source_dir, "load_landing_files")
-    loaded, _ = load_files(landing_lines(spark, source_dir), f"{ws}/landed")
+    lines = landing_lines(spark, source_dir)
+    loaded, _ = load_files(lines, f"{workspace(spark, source_dir, 'load_landing_files')}/landed")
+    deliver(f"{job_folder(spark, source_dir, 'load_landing_files')}/raw", loaded, lines.select("file_name"))
     return loaded.select("file_name", "line_no", *RAW_COLUMNS)
 
 
@@ -79,13 +78,18 @@ def landing_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.landing_file_report(landing_lines(spark, source_dir))
 
 
+def merge_landing(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge the landing files; return the raw table, the rows loaded and the lines rejected."""
+    lines = landing_lines(spark, source_dir)
+    loaded, rejected = load_files(lines, f"{workspace(spark, source_dir, job)}/landed")
+    store = f"{job_folder(spark, source_dir, job)}/raw"
+    deliver(store, loaded, lines.select("file_name"))
+    return raw_table(invoice_lines(spark, source_dir), store), loaded, rejected
+
+
 def append_landing_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw table after the landing files are merged into it."""
-    ws = workspace(spark, source_dir, "append_landing_to_raw")
-    lines = landing_lines(spark, source_dir)
-    loaded, _ = load_files(lines, f"{ws}/landed")
-    files = lines.select("file_name").distinct()
-    return write_table(merged_raw(invoice_lines(spark, source_dir), loaded, files), f"{ws}/raw")
+    return merge_landing(spark, source_dir, "append_landing_to_raw")[0]
 
 
 def landing_merge_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,6 +102,33 @@ def landing_merge_report(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(rejected, f"{ws}/quarantine")
     files = write_table(lines.select("file_name").distinct(), f"{ws}/files")
     raw = invoice_lines(spark, source_dir)
-    write_table(merged_raw(raw, loaded, files), f"{ws}/raw")
+    deliver(f"{job_folder(spark, source_dir, 'landing_merge_report')}/raw", loaded, files)
     return merge_report(raw, loaded, rejected, files)
 
+
+def _standing(raw: DataFrame, ws: str) -> DataFrame:
+    """Value, cohort and segment of every customer by one state of the raw table."""
+    cleaned = write_table(clean_transactions(raw), f"{ws}/cleaned")
+    rfm = write_table(rfm_features(cleaned), f"{ws}/customer_features")
+    segmented = rule_segments(rfm, population_medians(rfm))
+    return segmented.join(first_purchase(cleaned), "customer_id", "left").select("customer_id", "frequency", "monetary", "cohort_month", "segment")
+
+
+def correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge corrected copies of loaded files; list the customers whose value, cohort or segment changes.
+
+    The raw table before the merge stays readable: it is the one without the delivery.
+    """
+    ws, store = workspace(spark, source_dir, "correction_impact"), f"{job_folder(spark, source_dir, 'correction_impact')}/raw"
+    lines, raw = redelivered_lines(spark, source_dir), invoice_lines(spark, source_dir)
+    loaded, rejected = load_files(lines, f"{ws}/landed")
+    write_table(rejected, f"{ws}/quarantine")
+    deliver(store, loaded.withColumn("stock_code", F.nullif("stock_code", F.lit(""))), lines.select("file_name"))
+    before, after = _standing(raw, f"{ws}/before"), _standing(raw_table(raw, store), f"{ws}/after")
+    names = before.columns[1:]
+    both = before.toDF("customer_id", *[f"{c}_before" for c in names]).join(
+        after.toDF("customer_id", *[f"{c}_after" for c in names]), "customer_id", "full")
+    same = F.lit(True)
+    for c in names:
+        same &= F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+    return both.where(~same).select("customer_id", *[f"{c}_{x}" for c in names for x in ("before", "after")])

@@ -28,7 +28,7 @@ from cohortlens.plans import ingest
 from cohortlens.plans.exports import SEGMENT_FILE_SCHEMA, export_segments
 from cohortlens.sources import files as X
 from cohortlens.sources.storage import job_folder, list_dir_names, path_exists, workspace, write_table
-from cohortlens.sources.tables import invoice_lines, landing_lines
+from cohortlens.sources.tables import invoice_lines
 
 RESTARTS = 10
 K_RANGE = tuple(range(2, 9))
@@ -377,10 +377,7 @@ def nightly_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns one row per stage table written, with its row count.
     """
     ws = workspace(spark, source_dir, "nightly_segmentation")
-    lines = landing_lines(spark, source_dir)
-    loaded, rejected = ingest.load_files(lines, f"{ws}/landed")
-    files = lines.select("file_name").distinct()
-    raw = write_table(ingest.merged_raw(invoice_lines(spark, source_dir), loaded, files), f"{ws}/raw")
+    raw, loaded, rejected = ingest.merge_landing(spark, source_dir, "nightly_segmentation")
     stages = cohort_stages(raw, f"{ws}/cohort_run")
     rfm, z = _scaled_stage(stages["cleaned"], f"{ws}/segments")
     clusters = segment_clusters(rfm, z, f"{ws}/segments")
@@ -404,7 +401,7 @@ def dashboard_data(segmented: DataFrame, retention: DataFrame, ws: str) -> dict[
     seg_rev = write_table(P.segment_revenue(segmented), f"{ws}/segment_revenue")
     champions = write_table(P.champions_list(segmented, ws), f"{ws}/champions_list")
     return {
-        "retention_matrix": write_table(H.retention_matrix(retention), f"{ws}/retention_matrix"),
+        "retention_heatmap": write_table(H.retention_heatmap(retention), f"{ws}/retention_heatmap"),
         "segment_revenue": seg_rev,
         "segment_labels": write_table(P.segment_labels(seg_rev), f"{ws}/segment_labels"),
         "champions_list": champions,

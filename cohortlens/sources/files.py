@@ -8,7 +8,9 @@ never the file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,17 +39,24 @@ def _csv_options() -> dict:
     }
 
 
+def _on_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[
+        change(F.col(f"`{x.name}`")).alias(x.name) if x.dataType == StringType() else F.col(f"`{x.name}`") for x in df.schema])
+
+
 def write_utf16_tsv(df: DataFrame, path: str, bom: bool = False) -> None:
-    """Headerless tab-separated UTF-16 text, nulls as NULL.
+    """Headerless tab-separated UTF-16 text, nulls as NULL, and the text NULL itself as \\NULL.
 
     Little-endian without byte-order mark by default; ``bom=True`` writes big-endian text
     that starts with a byte-order mark (what Java's ``UTF-16`` encoder produces).
     """
-    df.write.mode("overwrite").options(**_tsv_options("UTF-16" if bom else "UTF-16LE")).csv(path)
+    escaped = lambda c: F.regexp_replace(c, rf"\A(\\*{NULL_TEXT})\z", r"\\$1")
+    _on_texts(df, escaped).write.mode("overwrite").options(**_tsv_options("UTF-16" if bom else "UTF-16LE")).csv(path)
 
 
 def read_utf16_tsv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-16LE") -> DataFrame:
-    return spark.read.schema(schema).options(**_tsv_options(encoding)).csv(path)
+    rows = spark.read.schema(schema).options(**_tsv_options(encoding)).csv(path)
+    return _on_texts(rows, lambda c: F.regexp_replace(c, rf"\A\\(\\*{NULL_TEXT})\z", "$1"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -19,8 +19,6 @@ from cohortlens.sources.tables import RAW_COLUMNS
 # The header line every export file starts with.
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 FIELDS = 8
-# A comma outside double quotes: followed by an even number of quotes up to the end.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INT = r"^[+-]?[0-9]+$"
 _PRICE = r"^[+-]?[0-9]+(\.[0-9]{1,3})?$"
 _DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
@@ -29,11 +27,23 @@ _WHOLE = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 REASONS = ("field_count", "quantity", "price", "invoice_date")
 
 
+def _fields(line: Column) -> Column:
+    """The line cut at its commas outside double quotes: those with an even number of quotes behind them.
+
+    Between two quotes a piece is either inside or outside as a whole. Commas outside become line
+    breaks, which no line holds, so a line of any length is read in one pass.
+    """
+    pieces = F.split(line, '"', -1)
+    outside = lambda i: (F.size(pieces) - 1 - i) % 2 == 0
+    marked = F.transform(pieces, lambda x, i: F.when(outside(i), F.replace(x, F.lit(","), F.lit("\n"))).otherwise(x))
+    return F.split(F.array_join(marked, '"'), "\n", -1)
+
+
 def _field(i: int) -> Column:
     raw = F.get(F.col("_fields"), i)
     quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(raw)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
 
 
 def _timestamp(text: Column) -> Column:
@@ -47,7 +57,7 @@ def parse_landing(lines: DataFrame) -> DataFrame:
     data = (
         lines.withColumn("_line", line)
         .where((F.col("line_no") != 1) & (F.col("_line") != ""))
-        .withColumn("_fields", F.split(F.col("_line"), _SPLIT, -1))
+        .withColumn("_fields", _fields(F.col("_line")))
     )
     names = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
              "customer_id", "country"]

@@ -46,3 +46,10 @@ def assert_same(spark_df, duck_con, sql, rel=1e-9, abs_=1e-9, ignore=()):
     ref.sort(key=_sort_key)
     for g, r in zip(got, ref):
         assert all(_close(a, b, rel, abs_) for a, b in zip(g, r)), (g, r)
+
+
+def rows_by_key(frame, n_key):
+    """Rows by their first ``n_key`` values: the other values as a tuple."""
+    found = {tuple(r[:n_key]): tuple(r[n_key:]) for r in frame.collect()}
+    assert len(found) == frame.count()
+    return found

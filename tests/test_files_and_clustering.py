@@ -21,6 +21,7 @@ from cohortlens.operators import cohort as H
 from cohortlens.plans import batch, ingest, runs
 from cohortlens.sources import files as X
 from cohortlens.sources import landing as L
+from cohortlens.sources import raw_store
 from cohortlens.sources.storage import workspace
 from cohortlens.sources.tables import CLEANED_SCHEMA, RAW_SCHEMA, landing_lines
 from retail_tables import data_dir
@@ -218,10 +219,19 @@ def test_merge_replaces_delivered_files(spark):
     lines = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     loaded, rejected = ingest.load_files(lines, workspace(spark, "literal-rows", "merge") + "/landed")
     files = lines.select("file_name").distinct()
-    merged = ingest.merged_raw(raw, loaded, files)
-    found = sorted((r.source_file, r.invoice, r.quantity) for r in merged.collect())
-    assert found == [("a", "1", 1)] * 3 + [("a", "2", 7), ("c", "4", 1), ("c", "4", 1), ("new", "9", 1)]
-    assert sorted(map(str, ingest.merged_raw(merged, loaded, files).collect())) == sorted(map(str, merged.collect()))
+    store = workspace(spark, "literal-rows", "merge") + "/raw"
+    held = lambda upto=None: sorted((r.source_file, r.invoice, r.quantity) for r in raw_store.raw_table(raw, store, upto).collect())
+    before = held()
+    monday = raw_store.deliver(store, loaded, files)
+    after = [("a", "1", 1)] * 3 + [("a", "2", 7), ("c", "4", 1), ("c", "4", 1), ("new", "9", 1)]
+    assert len(before) == 6 and held() == after
+    raw_store.deliver(store, loaded, files)  # the same delivery again
+    assert held() == after
+    # the next day brings another file and an emptied one; the files of the day before stay
+    tuesday = loaded.where("file_name = 'new'").withColumn("file_name", F.lit("newer"))
+    raw_store.deliver(store, tuesday, spark.createDataFrame([("newer",), ("c",)], "file_name string"))
+    assert held() == [x for x in after if x[0] != "c"] + [("newer", "9", 1)]
+    assert held(monday) == after and len(raw_store.deliveries(spark, store)) == 3
     report = {r[0]: tuple(r[1:]) for r in ingest.merge_report(raw, loaded, rejected, files).collect()}
     assert report == {"a": (3, 4, 2, 1), "b": (1, 0, 0, 0), "new": (0, 1, 0, 0)}
 
@@ -247,6 +257,24 @@ def test_sweeps_score_all_points(spark):
     assert [r.k for r in runs.sweep(points, ks=(2, 3), restarts=3).orderBy("squared_silhouette").collect()] == [2, 3]
 
 
+def test_landing_lines_with_very_many_quotes(spark):
+    # Made-up lines: 100,000 doubled quotes with commas between them, one quote too many, and only quotes.
+    text = '"",' * 50_000
+    lines = [f'1,A,"{text}",1,,1.5,7,UK', '1,A,B",1,,1.5,7,UK', '"' * 100_001]
+    frame = spark.createDataFrame([("f", k + 2, x) for k, x in enumerate(lines)], "file_name string, line_no int, line string")
+    got = {r.line_no: r for r in L.parse_landing(frame).collect()}
+    assert got[2].reason is None and got[2].description == '",' * 50_000
+    assert got[3].reason == got[4].reason == "field_count"
+
+
+def test_texts_like_null_survive_the_tsv(spark):
+    texts = ["NULL", "\\NULL", "\\\\NULL", "null", "NULL ", "", None, "a\tb", 'say "NULL"', "\\"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    path = workspace(spark, "literal-rows", "tsv") + "/texts"
+    X.write_utf16_tsv(frame, path)
+    assert [x.text for x in X.read_utf16_tsv(spark, path, frame.schema).orderBy("id").collect()] == texts
+
+
 def test_landing_seconds_returns_and_customer_numbers(spark):
     # Made-up lines: a second that no clock shows, two carriage returns, and a number that is not whole.
     line = "1,A,B,1,2023-01-02 10:00:{},1.5,{},UK{}"
