@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.operators import asof, history, summaries
-from cohortlens.plans.batch import cleaned, segmented
+from cohortlens.operators import asof, clustering, history, silhouette_bounds, summaries
+from cohortlens.operators.rfm import population_medians, rfm_log_features, scaled_features
+from cohortlens.plans.batch import cleaned, segmented, stored_features
 from cohortlens.sources.storage import workspace, write_table
 from cohortlens.sources.tables import account_changes, customer_accounts
 
@@ -46,3 +48,17 @@ def reorder_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 def period_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{workspace(spark, source_dir, 'period_summary')}/monthly_summaries"
     return summaries.period_summary(write_table(summaries.monthly_summaries(cleaned(spark, source_dir)), path))
+
+
+def misplaced_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who lie closer to another cluster than to their own, with the segments of both."""
+    ws = workspace(spark, source_dir, "misplaced_customers")
+    rfm = stored_features(spark, source_dir, "misplaced_customers")
+    z = write_table(scaled_features(rfm_log_features(rfm)), f"{ws}/scaled_features")
+    centroids = clustering.lloyd_many(z, [clustering.FIXED_CENTROIDS])[0]["centroids"]
+    assigned = clustering.assign(z, [tuple(c) for c in centroids])
+    points = write_table(z.join(assigned.select("customer_id", "cluster"), "customer_id"), f"{ws}/clusters")
+    labels = clustering.cluster_labels(clustering.cluster_profile(points, rfm), population_medians(rfm)).select("cluster", "segment")
+    found = silhouette_bounds.misplaced(points, silhouette_bounds.cell_moments(points))
+    return found.join(F.broadcast(labels), "cluster").join(F.broadcast(labels.toDF("near_cluster", "near_segment")), "near_cluster").select(
+        "customer_id", "cluster", "near_cluster", "silhouette", "segment", "near_segment")
