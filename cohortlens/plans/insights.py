@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import asof, clustering, history, silhouette_bounds, summaries
+from cohortlens.operators import asof, clustering, history, lifetime, silhouette_bounds, summaries
 from cohortlens.operators.rfm import population_medians, rfm_log_features, scaled_features
 from cohortlens.plans.batch import cleaned, segmented, stored_features
 from cohortlens.sources.storage import workspace, write_table
@@ -62,3 +62,16 @@ def misplaced_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     found = silhouette_bounds.misplaced(points, silhouette_bounds.cell_moments(points))
     return found.join(F.broadcast(labels), "cluster").join(F.broadcast(labels.toDF("near_cluster", "near_segment")), "near_cluster").select(
         "customer_id", "cluster", "near_cluster", "silhouette", "segment", "near_segment")
+
+
+def expected_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each customer is expected to bring in over the next year; the fitted parameters are written beside it."""
+    ws, lines = workspace(spark, source_dir, "expected_lifetime_value"), cleaned(spark, source_dir)
+    histories = write_table(lifetime.purchase_histories(lines), f"{ws}/purchase_histories")
+    counts = write_table(histories.groupBy(*lifetime.HISTORY).agg(F.count(F.lit(1)).alias("n")), f"{ws}/equal_histories")
+    model = lifetime.fit_purchase_model(counts)
+    write_table(spark.createDataFrame([model], list(model._fields)), f"{ws}/parameters")
+    value = stored_features(spark, source_dir, "expected_lifetime_value").select("customer_id", "monetary")
+    return lifetime.expected_purchases(histories, model).join(value, "customer_id").select(
+        "customer_id", "purchases", "active_probability", "expected_purchases",
+        (F.col("expected_purchases") * F.col("monetary") / F.col("purchases")).alias("expected_value"))
