@@ -153,3 +153,50 @@ outcome AS (
 SELECT month, segment, priority_tier, count(*) AS customers, count(*) FILTER (WHERE bought) AS buyers,
        CAST(coalesce(sum(revenue), 0) AS DECIMAL(31,3)) AS next_revenue
 FROM tiered LEFT JOIN outcome USING (month, customer_id) GROUP BY ALL"""
+
+
+# ---------------------------------------------------------------- what later loads restate
+
+
+def cohort_history(changes: DataFrame, load_days: DataFrame) -> DataFrame:
+    """Each cohort's customers, first-month returners and revenue as they stood after every load day.
+
+    ``changes`` holds the cohort rows that each load restated: _batch, customer_id,
+    activity_month, cohort_month, monthly_revenue and cohort_index. A restated row takes its old
+    figures out of the old cohort and puts the new ones into the new, so the table after any
+    day is a running sum of these differences. ``load_days`` has one row for each day (``day``).
+    """
+    figures = lambda x: F.struct(
+        x["cohort_month"].alias("cohort_month"), (x["cohort_index"] == 0).cast("long").alias("customers"),
+        (x["cohort_index"] == 1).cast("long").alias("returned_m1"), x["monthly_revenue"].alias("revenue"))
+    row = F.struct("cohort_month", "cohort_index", "monthly_revenue")
+    own = Window.partitionBy("customer_id", "activity_month").orderBy("_batch")
+    sides = changes.select("_batch", row.alias("new"), F.lag(row).over(own).alias("old"))
+    one = sides.select("_batch", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))).alias("x"))
+    names = ("customers", "returned_m1", "revenue")
+    cells = one.where("x.row.cohort_index >= 0").select("_batch", "x.sign", figures(F.col("x.row")).alias("f")).groupBy(
+        F.col("f.cohort_month").alias("cohort_month"), "_batch").agg(*[F.sum(F.col("sign") * F.col(f"f.{c}")).alias(c) for c in names])
+    upto = Window.partitionBy("cohort_month").orderBy("_batch")
+    held = cells.select("cohort_month", "_batch", *[F.sum(c).over(upto).alias(c) for c in names], F.lead("_batch").over(upto).alias("until"))
+    # The days of the calendar are few; each figure holds until the day of the next change.
+    days = load_days.agg(F.array_sort(F.collect_set("day")).alias("days"))
+    holds = lambda d: (d >= F.col("_batch")) & (F.col("until").isNull() | (d < F.col("until")))
+    return with_scalar_row(held.where("customers > 0"), days).select(
+        F.explode(F.filter("days", holds)).alias("loaded_day"), "cohort_month", "customers", "returned_m1", F.col("revenue").cast("decimal(38,3)").alias("revenue"))
+
+
+COHORT_HISTORY_SQL = f"""WITH {CLEANED_CTE_SQL.replace("SELECT invoice, stock_code,", "SELECT CAST(loaded_at AS DATE) AS loaded, invoice, stock_code,")},
+days AS (SELECT DISTINCT CAST(loaded_at AS DATE) AS loaded_day FROM invoice_lines),
+known AS (SELECT loaded_day, cleaned.* FROM days JOIN cleaned ON loaded <= loaded_day),
+first AS (
+  SELECT loaded_day, customer_id, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS cohort_month
+  FROM known WHERE is_return = 0 AND invoice_date IS NOT NULL GROUP BY ALL
+),
+active AS (
+  SELECT loaded_day, customer_id, cohort_month, CAST(date_trunc('month', invoice_date) AS DATE) AS month, sum(line_revenue) AS revenue
+  FROM known JOIN first USING (loaded_day, customer_id) WHERE invoice_date >= cohort_month GROUP BY ALL
+)
+SELECT loaded_day, cohort_month, count(DISTINCT customer_id) AS customers,
+       count(*) FILTER (WHERE month = cohort_month + INTERVAL 1 MONTH) AS returned_m1, CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue
+FROM active GROUP BY ALL"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import asof, clustering, history, lifetime, silhouette_bounds, summaries
+from cohortlens.operators import asof, clustering, companions, history, lifetime, silhouette_bounds, summaries
 from cohortlens.operators.rfm import population_medians, rfm_log_features, scaled_features
 from cohortlens.plans.batch import cleaned, segmented, stored_features
+from cohortlens.plans.runs import batch_contributions, restated_rows
 from cohortlens.sources.storage import workspace, write_table
-from cohortlens.sources.tables import account_changes, customer_accounts
+from cohortlens.sources.tables import account_changes, customer_accounts, invoice_lines
 
 
 def return_origins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,3 +76,15 @@ def expected_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifetime.expected_purchases(histories, model).join(value, "customer_id").select(
         "customer_id", "purchases", "active_probability", "expected_purchases",
         (F.col("expected_purchases") * F.col("monetary") / F.col("purchases")).alias("expected_value"))
+
+
+def cohort_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort figures after every nightly load, from the rows that each load restated."""
+    ws, raw = workspace(spark, source_dir, "cohort_history"), invoice_lines(spark, source_dir)
+    loads = write_table(batch_contributions(raw, "loaded_at"), f"{ws}/loads")
+    changes = write_table(restated_rows(None, loads), f"{ws}/changes")
+    return history.cohort_history(changes, raw.select(F.to_date("loaded_at").alias("day")))
+
+
+def companion_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return companions.companion_products(cleaned(spark, source_dir))

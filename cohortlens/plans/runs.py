@@ -242,7 +242,7 @@ def _cohort_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_changes(previous: DataFrame | None, contrib: DataFrame) -> DataFrame:
+def restated_rows(previous: DataFrame | None, contrib: DataFrame) -> DataFrame:
     """Rows each batch of a chunk restates: one row per customer-month whose values change.
 
     A batch restates the months it adds revenue to, and - when it moves a customer's cohort
@@ -335,7 +335,7 @@ def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at
         rows = raw.where(F.to_date(batch_col).between(F.lit(group[0]["day"]), F.lit(group[-1]["day"])))
         contrib = write_table(batch_contributions(rows, batch_col), f"{chunk}/batches")
         applied = F.lit(group[-1]["latest"]).alias("_applied")
-        write_table(_chunk_changes(previous, contrib).select("*", applied), f"{chunk}/log")
+        write_table(restated_rows(previous, contrib).select("*", applied), f"{chunk}/log")
         previous = write_table(_merge_state(previous, contrib), f"{chunk}/state")
     if previous is None:
         return H.cohort_analysis(C.clean_transactions(raw.limit(0)))
