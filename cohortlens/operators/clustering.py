@@ -317,7 +317,12 @@ _SUM_SCHEMA = StructType([
 ])
 
 
-def _block_sums(cols: list[str], k: int, chunk: int = 512):
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances of all points of ``a`` to all of ``b``, one dimension after the other."""
+    return np.sqrt(sum((a[:, j, None] - b[None, :, j]) ** 2 for j in range(a.shape[1])))
+
+
+def _block_sums(cols: list[str], k: int, chunk: int = 128):
     def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
         if len(q) == 0 or len(r) == 0:
             return pd.DataFrame({f.name: [] for f in _SUM_SCHEMA.fields})
@@ -326,7 +331,7 @@ def _block_sums(cols: list[str], k: int, chunk: int = 512):
         xq = q[cols].to_numpy(np.float64)
         sums = np.zeros((len(xq), k))
         for lo in range(0, len(xq), chunk):
-            d = np.sqrt(((xq[lo:lo + chunk, None, :] - rq[None, :, :]) ** 2).sum(2))
+            d = _distances(xq[lo:lo + chunk], rq)
             for c in range(k):
                 sums[lo:lo + chunk, c] = d[:, rl == c].sum(1)
         counts = np.bincount(rl, minlength=k)
@@ -341,7 +346,7 @@ def _block_sums(cols: list[str], k: int, chunk: int = 512):
 
 
 def silhouette_exact(labelled: DataFrame, k: int, cols: Sequence[str] = Z_COLUMNS,
-                     block_rows: int = 4096) -> DataFrame:
+                     block_rows: int = 16_384) -> DataFrame:
     """Exact mean Euclidean silhouette over all pairs, computed block against block.
 
     ``labelled`` holds customer_id, cluster (0..k-1) and the feature columns.
@@ -390,25 +395,26 @@ _SAMPLE_SUM_SCHEMA = StructType([
 def _sample_sums(sample_x: np.ndarray, cols: list[str], centroid_models: list[np.ndarray]):
     """Per partition: distance sums from every sampled point to the partition's points, by cluster."""
     def run(batches):
+        sums = [np.zeros((len(sample_x), len(c))) for c in centroid_models]
+        counts = [np.zeros(len(c), np.int64) for c in centroid_models]
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
             x = pdf[cols].to_numpy(np.float64)
-            d = np.sqrt(((sample_x[:, None, :] - x[None, :, :]) ** 2).sum(2))
-            frames = []
-            for m, cent in enumerate(centroid_models):
-                lab = _nearest(x, cent)[0]
-                k = len(cent)
-                sums = np.stack([d[:, lab == c].sum(1) for c in range(k)], 1)
-                cnt = np.bincount(lab, minlength=k)
-                frames.append(pd.DataFrame({
-                    "model": np.int32(m),
-                    "idx": np.repeat(np.arange(len(sample_x), dtype=np.int64), k),
-                    "cluster": np.tile(np.arange(k, dtype=np.int32), len(sample_x)),
-                    "dist": sums.reshape(-1),
-                    "cnt": np.tile(cnt.astype(np.int64), len(sample_x)),
-                }))
-            yield pd.concat(frames)
+            members = [np.eye(len(c))[_nearest(x, c)[0]] for c in centroid_models]
+            for m, inside in enumerate(members):
+                counts[m] += inside.sum(0).astype(np.int64)
+            for lo in range(0, len(sample_x) if len(x) else 0, 128):
+                d = _distances(sample_x[lo:lo + 128], x)
+                for m, inside in enumerate(members):
+                    sums[m][lo:lo + 128] += d @ inside
+        for m, total in enumerate(sums):
+            k = total.shape[1]
+            yield pd.DataFrame({
+                "model": np.int32(m),
+                "idx": np.repeat(np.arange(len(sample_x), dtype=np.int64), k),
+                "cluster": np.tile(np.arange(k, dtype=np.int32), len(sample_x)),
+                "dist": total.reshape(-1),
+                "cnt": np.tile(counts[m], len(sample_x)),
+            })
     return run
 
 

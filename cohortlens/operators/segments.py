@@ -45,8 +45,8 @@ def _edges(df: DataFrame, value: str, by: list[str], approximate: bool) -> DataF
     return exact_quantiles(df, value, TERTILES, by=by)
 
 
-def priority_tier(segmented: DataFrame, approximate: bool = False) -> DataFrame:
-    """Tertile tiers of monetary within each segment; < 3 distinct values -> all tier 1."""
+def with_priority_tier(segmented: DataFrame, approximate: bool = False) -> DataFrame:
+    """``segmented`` with tertile tiers of monetary within each segment; < 3 distinct values -> all tier 1."""
     edges = _edges(segmented, "monetary", ["segment"], approximate)
     distinct = segmented.groupBy("segment").agg(
         F.countDistinct("monetary").alias("_distinct")
@@ -56,10 +56,15 @@ def priority_tier(segmented: DataFrame, approximate: bool = False) -> DataFrame:
         tier_from_edges(F.col("monetary"), F.col("q0"), F.col("q1"))
     )
     return segmented.join(F.broadcast(per_segment), on="segment", how="left").select(
-        "customer_id", "segment", "monetary", tier.alias("priority_tier")
+        *segmented.columns, tier.alias("priority_tier")
     )
 
 
+def priority_tier(segmented: DataFrame, approximate: bool = False) -> DataFrame:
+    """The priority tier of each customer within its segment."""
+    return with_priority_tier(segmented, approximate).select("customer_id", "segment", "monetary", "priority_tier")
+
+
 def enriched_segments(segmented: DataFrame, approximate_tiers: bool = False) -> DataFrame:
     """Customers with segment share, average per customer, grand total, risk flag, tier, scale."""
     per_segment = segmented.groupBy("segment").agg(
@@ -74,10 +79,8 @@ def enriched_segments(segmented: DataFrame, approximate_tiers: bool = False) ->
         ).alias("revenue_share_pct"),
         round_half_even(F.col("_seg_revenue") / F.col("_members"), 2).alias("avg_per_customer"),
     )
-    tiers = priority_tier(segmented, approximate_tiers).select("customer_id", "priority_tier")
     return (
-        segmented.join(F.broadcast(seg), on="segment", how="left")
-        .join(tiers, on="customer_id", how="left")
+        with_priority_tier(segmented, approximate_tiers).join(F.broadcast(seg), on="segment", how="left")
         .select(
             "customer_id", "recency", "frequency", "monetary", "return_rate", "segment",
             "net_revenue_all", "revenue_share_pct", "avg_per_customer",

@@ -49,7 +49,7 @@ def cohort_stages(raw: DataFrame, ws: str) -> dict[str, DataFrame]:
     out["dq_checks"] = write_table(
         dq_checks(raw, out["cleaned"], out["cohort"], out["retention"]), f"{ws}/dq_checks"
     )
-    out["rfm_source"] = write_table(C.rfm_source(out["cleaned"]), f"{ws}/rfm_source")
+    out["rfm_source"] = C.rfm_source(out["cleaned"])  # a view of the cleaned table, not a copy
     out["rfm_source"].createOrReplaceTempView("vw_rfm_source")
     for name in ("cleaned", "cohort", "retention"):
         X.write_utf16_tsv(out[name], f"{ws}/export/{name}_tsv")
