@@ -34,7 +34,7 @@ LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: How many times as frequent as a word its form must be.
 FORM_FACTOR = 2
 #: Words up to which a node is a leaf.
-LEAF_WORDS = 64
+LEAF_WORDS = 256
 #: Different words that a task counts before it hands on its counts.
 WORDS_AT_ONCE = 200_000
 
