@@ -39,8 +39,17 @@ def retention_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.cohort_retention(cohort_table(spark, source_dir))
 
 
+def features_of(cleaned_rows: DataFrame, ws: str) -> DataFrame:
+    """Customer features of cleaned rows, from invoice totals written under ``ws``.
+
+    The features need the totals twice, for each customer and for the latest date of all, so
+    the lines behind them are read and cleaned once.
+    """
+    return R.rfm_from_invoice_totals(write_table(R.invoice_totals(cleaned_rows), f"{ws}/invoice_totals"))
+
+
 def features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.rfm_features(cleaned(spark, source_dir))
+    return features_of(cleaned(spark, source_dir), workspace(spark, source_dir, "customer_features"))
 
 
 def stored_features(spark: SparkSession, source_dir: str, job: str) -> DataFrame:

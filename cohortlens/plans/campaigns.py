@@ -12,6 +12,7 @@ from cohortlens.operators import cohort as H
 from cohortlens.operators import rfm as R
 from cohortlens.operators import segments as S
 from cohortlens.operators.quantiles import with_scalar_row
+from cohortlens.plans.batch import features_of
 from cohortlens.sources.storage import workspace, write_table
 from cohortlens.sources.tables import customer_accounts, invoice_lines
 
@@ -38,7 +39,7 @@ def early_access_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     """From raw lines to the invitation list and the list of customers to review."""
     ws = workspace(spark, source_dir, "early_access_campaign")
     cleaned = write_table(C.clean_transactions(invoice_lines(spark, source_dir)), f"{ws}/cleaned")
-    rfm = write_table(R.rfm_features(cleaned), f"{ws}/customer_features")
+    rfm = write_table(features_of(cleaned, ws), f"{ws}/customer_features")
     segmented = write_table(S.rule_segments(rfm, R.population_medians(rfm)), f"{ws}/segments")
     found = write_table(early_access_list(
         S.enriched_segments(segmented), H.first_purchase(cleaned), customer_accounts(spark, source_dir),

@@ -25,6 +25,7 @@ from cohortlens.operators import rfm as R
 from cohortlens.operators import segments as S
 from cohortlens.operators.quality import dq_checks
 from cohortlens.plans import ingest
+from cohortlens.plans.batch import features_of
 from cohortlens.plans.exports import SEGMENT_FILE_SCHEMA, export_segments
 from cohortlens.sources import files as X
 from cohortlens.sources.storage import job_folder, list_dir_names, path_exists, workspace, write_table
@@ -65,7 +66,7 @@ def retention_reporting_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _scaled_stage(cleaned: DataFrame, ws: str) -> tuple[DataFrame, DataFrame]:
-    rfm = write_table(R.rfm_features(cleaned), f"{ws}/customer_features")
+    rfm = write_table(features_of(cleaned, ws), f"{ws}/customer_features")
     z = write_table(R.scaled_features(R.rfm_log_features(rfm)), f"{ws}/scaled_features")
     return rfm, z
 
@@ -332,7 +333,9 @@ def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at
     for i in range(0, len(days), chunk_days):
         group = days[i:i + chunk_days]
         chunk = f"{store}/{group[-1]['latest'].strftime(_LOAD_TIME)}-{uuid.uuid4().hex[:8]}"
-        rows = raw.where(F.to_date(batch_col).between(F.lit(group[0]["day"]), F.lit(group[-1]["day"])))
+        # Compared as times, so that files and row groups of other days are skipped.
+        since, until = (F.lit(day).cast("timestamp") for day in (group[0]["day"], group[-1]["day"] + dt.timedelta(days=1)))
+        rows = raw.where((F.col(batch_col) >= since) & (F.col(batch_col) < until))
         contrib = write_table(batch_contributions(rows, batch_col), f"{chunk}/batches")
         applied = F.lit(group[-1]["latest"]).alias("_applied")
         write_table(restated_rows(previous, contrib).select("*", applied), f"{chunk}/log")
@@ -416,6 +419,6 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = workspace(spark, source_dir, "dashboard_refresh")
     cleaned = write_table(C.clean_transactions(invoice_lines(spark, source_dir)), f"{ws}/cleaned")
     retention = write_table(H.cohort_retention(H.cohort_analysis(cleaned)), f"{ws}/retention")
-    rfm = write_table(R.rfm_features(cleaned), f"{ws}/customer_features")
+    rfm = write_table(features_of(cleaned, ws), f"{ws}/customer_features")
     segmented = write_table(S.rule_segments(rfm, R.population_medians(rfm)), f"{ws}/segments")
     return _manifest(spark, dashboard_data(segmented, retention, f"{ws}/dashboard"))
