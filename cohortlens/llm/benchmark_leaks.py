@@ -7,10 +7,11 @@ is at least a window long, the words of the window are hit; an item shorter than
 is a window of its own.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
-Most words of a document occur in no item, so only runs of known words that are long
-enough for a window enter the automaton. The items are taken in blocks of bounded size,
-and each block adds one pass over the documents without a shuffle, so neither the driver
-nor a task holds more than one automaton per pass.
+Most passages of three words occur in no item, also where most words do, so only runs of
+known triples that are long enough for a window enter the automaton. The items are taken in
+blocks of bounded size. Each block is one pass over the documents without a shuffle, and what
+it found is written before the next one begins, so neither the driver nor a task holds more
+than one automaton.
 
 A null text has no words. An item without words never occurs. Repeated items count once by
 their id. With an empty benchmark no document is hit.
@@ -18,6 +19,7 @@ their id. With an empty benchmark no document is hit.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -25,12 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.stages import documents
+from cohortlens.llm.stages import documents, stage
 from cohortlens.llm.wordscan import ALPHANUMERIC, Texts, Words, find_words, text_slices, word_hashes
 
 WINDOW = 10
-#: Words of test items in one automaton, about 100 MB; a longer item has one of its own.
-BLOCK_WORDS = 200_000
+#: Words of test items in one automaton, about 100 bytes each; a longer item has one of its own.
+BLOCK_WORDS = 1_000_000
+#: Consecutive words that are looked up together before a text enters the automaton.
+LOOKED_UP = 3
 #: A document with a larger share of its words in leaked passages is dropped, not cut.
 MOST_COVERED = 0.5
 
@@ -73,108 +77,165 @@ FROM docs LEFT JOIN covered USING (doc_id) LEFT JOIN found USING (doc_id)
 """
 
 
+def _joined(ids: np.ndarray, length: int, base: int) -> np.ndarray:
+    """One number for every ``length`` consecutive ids below ``base``."""
+    places = len(ids) - length + 1
+    numbers = np.zeros(places, np.uint64)
+    for k in range(length):
+        numbers = numbers * np.uint64(base) + ids[k:k + places].astype(np.uint64)
+    return numbers
+
+
+def _among(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``values`` in a sorted table that is not empty, and whether they are there."""
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
+
+
 class PassageAutomaton:
-    """Suffix automaton of word sequences that knows which items hold each window."""
+    """Suffix automaton of word sequences that knows which items hold each window.
+
+    States are entries of flat arrays. Most have a single next word and a single item; only
+    the others keep dictionaries.
+    """
 
     def __init__(self, items: list[tuple[str, np.ndarray]], window: int = WINDOW):
         self.window = window
+        self.names = [name for name, _ in items]
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(words for _, words in items)]))
         self.shortest = min([window, *(len(words) for _, words in items)])
-        self.steps: list[dict[int, int]] = [{}]
-        self.length, self.suffix = [0], [-1]
-        sequences = [(name, np.searchsorted(self.vocabulary, words).tolist()) for name, words in items]
-        for _, words in sequences:
+        self.looked_up = min(LOOKED_UP, self.shortest)
+        self.length, self.suffix = array("i", [0]), array("i", [-1])
+        self.word, self.following = array("i", [-1]), array("i", [-1])
+        self.branches: dict[int, dict[int, int]] = {}
+        sequences = [np.searchsorted(self.vocabulary, words) for _, words in items]
+        self.known = np.unique(np.concatenate(
+            [np.zeros(0, np.uint64), *(_joined(words, self.looked_up, len(self.vocabulary)) for words in sequences)]))
+        for words in sequences:
             state = 0
-            for word in words:
+            for word in words.tolist():
                 state = self._extend(state, word)
         self._label(sequences)
 
-    def _state(self, length: int, steps: dict[int, int], suffix: int) -> int:
+    def step(self, state: int, word: int) -> int:
+        """The state after one more word, or -1 where no item goes on like this."""
+        if self.word[state] == word:
+            return self.following[state]
+        return self.branches[state].get(word, -1) if state in self.branches else -1
+
+    def _set_step(self, state: int, word: int, target: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.following[state] = word, target
+        else:
+            self.branches.setdefault(state, {})[word] = target
+
+    def _state(self, length: int, suffix: int, like: int | None = None) -> int:
+        """A new state, with the next words of the state ``like``."""
         self.length.append(length)
-        self.steps.append(steps)
         self.suffix.append(suffix)
+        self.word.append(-1 if like is None else self.word[like])
+        self.following.append(-1 if like is None else self.following[like])
+        if like in self.branches:
+            self.branches[len(self.length) - 1] = dict(self.branches[like])
         return len(self.length) - 1
 
     def _split(self, before: int, word: int, state: int) -> int:
         """The state of the passage ``before`` + ``word`` alone, taken out of a state with longer ones."""
         if self.length[state] == self.length[before] + 1:
             return state
-        part = self._state(self.length[before] + 1, dict(self.steps[state]), self.suffix[state])
+        part = self._state(self.length[before] + 1, self.suffix[state], like=state)
         self.suffix[state] = part
-        while before >= 0 and self.steps[before].get(word) == state:
-            self.steps[before][word] = part
+        while before >= 0 and self.step(before, word) == state:
+            self._set_step(before, word, part)
             before = self.suffix[before]
         return part
 
     def _extend(self, last: int, word: int) -> int:
-        if word in self.steps[last]:
-            return self._split(last, word, self.steps[last][word])
-        new = self._state(self.length[last] + 1, {}, 0)
-        while last >= 0 and word not in self.steps[last]:
-            self.steps[last][word] = new
+        target = self.step(last, word)
+        if target >= 0:
+            return self._split(last, word, target)
+        new = self._state(self.length[last] + 1, 0)
+        while last >= 0 and self.step(last, word) < 0:
+            self._set_step(last, word, new)
             last = self.suffix[last]
         if last >= 0:
-            self.suffix[new] = self._split(last, word, self.steps[last][word])
+            self.suffix[new] = self._split(last, word, self.step(last, word))
         return new
 
-    def _label(self, sequences: list[tuple[str, list[int]]]) -> None:
+    def _label(self, sequences: list[np.ndarray]) -> None:
         """Mark for each state the one of its window, the items there, and whole short items."""
-        self.window_state = [0] * len(self.length)
-        self.short_above = [0] * len(self.length)
-        self.items: dict[int, set[str]] = {}
-        self.short: dict[int, list[tuple[int, str]]] = {}
-        for name, words in sequences:
+        self.window_state = array("i", bytes(4 * len(self.length)))
+        self.short_above = array("i", bytes(4 * len(self.length)))
+        self.item = array("i", [-1]) * len(self.length)
+        self.more_items: dict[int, set[int]] = {}
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        for item, words in enumerate(sequences):
             if len(words) < self.window:
                 state = 0
-                for word in words:
-                    state = self.steps[state][word]
-                self.short.setdefault(state, []).append((len(words), name))
-        for state in sorted(range(1, len(self.length)), key=self.length.__getitem__):
+                for word in words.tolist():
+                    state = self.step(state, word)
+                self.short.setdefault(state, []).append((len(words), item))
+        for state in np.argsort(np.array(self.length), kind="stable")[1:].tolist():
             above = self.suffix[state]
             self.short_above[state] = above if above in self.short else self.short_above[above]
             if self.length[state] >= self.window:
                 self.window_state[state] = state if self.length[above] < self.window else self.window_state[above]
-        for name, words in sequences:
+        for item, words in enumerate(sequences):
             state = 0
-            for position, word in enumerate(words, 1):
-                state = self.steps[state][word]
+            for position, word in enumerate(words.tolist(), 1):
+                state = self.step(state, word)
                 if position >= self.window:
-                    self.items.setdefault(self.window_state[state], set()).add(name)
+                    at = self.window_state[state]
+                    if self.item[at] < 0:
+                        self.item[at] = item
+                    elif self.item[at] != item:
+                        self.more_items.setdefault(at, set()).add(item)
+
+    def _items(self, state: int) -> list[str]:
+        return [self.names[k] for k in (self.item[state], *self.more_items.get(state, ()))]
 
     def passages(self, words: list[int]) -> Iterator[tuple[int, int, Iterable[str]]]:
         """(begin, end, items) of every window that occurs in a sequence of known words."""
         state = matched = 0
         for end, word in enumerate(words, 1):
-            while state and word not in self.steps[state]:
+            following = self.step(state, word)
+            while state and following < 0:
                 state = self.suffix[state]
                 matched = self.length[state]
-            if word in self.steps[state]:
-                state = self.steps[state][word]
+                following = self.step(state, word)
+            if following >= 0:
+                state = following
                 matched += 1
             if matched >= self.window:
-                yield end - self.window, end, self.items[self.window_state[state]]
+                yield end - self.window, end, self._items(self.window_state[state])
             at = state
             while at:
-                for size, name in self.short.get(at, ()):
+                for size, item in self.short.get(at, ()):
                     if size <= matched:
-                        yield end - size, end, (name,)
+                        yield end - size, end, (self.names[item],)
                 at = self.short_above[at]
 
     def scan(self, texts: Texts, words: Words) -> Iterator[tuple[int, int, int, Iterable[str]]]:
         """(text, first word, end word, items) of every window in the texts; words count from the slice's first."""
-        hashes = word_hashes(texts, words)
-        if not len(self.vocabulary) or not len(hashes):
+        hashes, length = word_hashes(texts, words), self.looked_up
+        if not len(self.vocabulary) or len(hashes) < length:
             return
-        ids = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        known = self.vocabulary[ids] == hashes
+        ids, known = _among(hashes, self.vocabulary)
         text = np.repeat(np.arange(len(texts)), words.counts)
-        # A run of known words ends where a word is unknown or the text changes.
-        breaks = np.flatnonzero((known[1:] != known[:-1]) | (text[1:] != text[:-1])) + 1
-        begins, ends = np.append(0, breaks), np.append(breaks, len(hashes))
-        for k in np.flatnonzero(known[begins] & (ends - begins >= self.shortest)):
-            begin = int(begins[k])
-            for a, b, items in self.passages(ids[begin:ends[k]].tolist()):
-                yield int(text[begin]), begin + a, begin + b, items
+        places = len(hashes) - length + 1
+        # Where a passage of the looked-up length begins that stands in an item and within one text.
+        begins = text[:places] == text[length - 1:]
+        for k in range(length):
+            begins &= known[k:k + places]
+        open_places = np.flatnonzero(begins)
+        begins[open_places] = _among(_joined(ids, length, len(self.vocabulary))[open_places], self.known)[1]
+        # A run of such places ends where one is missing or the text changes.
+        breaks = np.flatnonzero((begins[1:] != begins[:-1]) | (text[1:places] != text[:places - 1])) + 1
+        firsts, ends = np.append(0, breaks), np.append(breaks, places) + length - 1
+        for k in np.flatnonzero(begins[firsts] & (ends - firsts >= self.shortest)):
+            first = int(firsts[k])
+            for a, b, items in self.passages(ids[first:ends[k]].tolist()):
+                yield int(text[first]), first + a, first + b, items
 
 
 def item_blocks(items: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[list[tuple[str, np.ndarray]]]:
@@ -195,11 +256,6 @@ def item_blocks(items: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[li
         yield block
 
 
-def _automata(docs: DataFrame, items: DataFrame, window: int) -> list:
-    context = docs.sparkSession.sparkContext
-    return [context.broadcast(PassageAutomaton(block, window)) for block in item_blocks(items)]
-
-
 def _hit_words(automaton) -> Callable:
     """Adds the hit words and the items found by one automaton to those of earlier ones."""
 
@@ -227,9 +283,12 @@ def _with_hits(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
         "*", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("array<int>").alias("hit"),
         F.lit(None).cast("array<string>").alias("items"),
     ).withColumns({"hit": F.coalesce("hit", F.array().cast("array<int>")), "items": F.coalesce("items", F.array().cast("array<string>"))})
-    for automaton in _automata(rows, items, window) or [rows.sparkSession.sparkContext.broadcast(PassageAutomaton([], window))]:
-        found = found.mapInArrow(_hit_words(automaton), found.schema)
-    return found
+    context, scanned = rows.sparkSession.sparkContext, False
+    for block in item_blocks(items):
+        if scanned:
+            found = stage(found, "benchmark-hits")
+        found, scanned = found.mapInArrow(_hit_words(context.broadcast(PassageAutomaton(block, window))), found.schema), True
+    return found if scanned else found.mapInArrow(_hit_words(context.broadcast(PassageAutomaton([], window))), found.schema)
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:

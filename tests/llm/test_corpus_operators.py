@@ -67,6 +67,23 @@ def test_benchmark_leaks_equal_the_statement(spark, odd, empty):
     assert benchmark_leaks.without_benchmark(empty, items).count() == 0
 
 
+@pytest.mark.parametrize("block_words", [20, 10_000])
+def test_benchmark_report_equals_the_statement(spark, tmp_path, monkeypatch, block_words):
+    # Made up: passages shared by items, repeated inside one, cut short by the text's end, and known words in other orders.
+    draw = np.random.default_rng(11)
+    items = [(k, " ".join(LOREM[k % 4:k % 4 + 12])) for k in range(6)] + [(20, " ".join(LOREM[:10] * 2)), (20, " ".join(LOREM[6:]))]
+    texts = [" ".join(LOREM[a:b]) for a in range(0, 8, 2) for b in (9, 12, 16)] + [" ".join(draw.choice(LOREM, 60)) for _ in range(10)]
+    texts += ["own words " + " ".join(LOREM[:10] * 3), " ".join(LOREM[:10]) + " own " + " ".join(LOREM[3:15]), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    blocks = benchmark_leaks.item_blocks
+    monkeypatch.setattr(benchmark_leaks, "item_blocks", lambda found: blocks(found, block_words))
+    found = rows(benchmark_leaks.benchmark_leak_report(spark, str(tmp_path)))
+    assert found == in_duckdb(benchmark_leaks.BENCHMARK_LEAK_SQL, documents=docs, benchmark=benchmark)
+
+
 def test_benchmark_blocks_cut_as_one(spark, monkeypatch):
     # Made up: two items that overlap in the first text, and that cover 60 % of the second only together.
     items = spark.createDataFrame([(1, " ".join(LOREM[:11])), (2, " ".join(LOREM[5:]))], "item_id long, text string")
