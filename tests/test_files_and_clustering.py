@@ -154,6 +154,22 @@ def test_silhouettes_against_numpy(spark):
     assert abs(est["silhouette_estimate"] - ref) < 0.05
 
 
+def test_clusterings_share_one_pass_over_the_pairs(spark):
+    df, x = _points(spark, seed=6)
+    near = F.col("z_recency") > 0
+    labels = {"halves": near.cast("int"), "one_alone": F.when(F.col("customer_id") == 5, 3).otherwise(near.cast("int")), "single": F.lit(0)}
+    # Every point twice, so that each has another at a distance of 0.
+    twice = df.unionByName(df.withColumn("customer_id", F.col("customer_id") + 10_000)).withColumns(labels)
+    rows = twice.collect()
+    x = np.array([r[1:5] for r in rows])
+    found = K.exact_silhouettes(twice, {"halves": 2, "one_alone": 5, "single": 1}, block_rows=70)
+    for name, clusters in (("halves", 2), ("one_alone", 3)):
+        assert found[name][:2] == (len(x), clusters)
+        assert found[name][2] == pytest.approx(_numpy_silhouette(x, np.array([r[name] for r in rows])), abs=1e-9)
+    assert found["single"] == (len(x), 1, None)
+    assert K.silhouette_exact(twice.limit(0).withColumn("cluster", F.lit(0)), 2).collect() == [(0, 0, None)]
+
+
 def test_lloyd_converges_to_a_fixed_point(spark):
     df, x = _points(spark, seed=4)
     fit = K.lloyd_many(df, [np.array(K.FIXED_CENTROIDS)])[0]
