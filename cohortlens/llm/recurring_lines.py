@@ -8,8 +8,8 @@ are. Lines with the same template belong together, and where a template occurs i
 documents only its first line stays.
 
 A line that several documents have word for word is dropped from the second of them on,
-whatever its length. Templates with variable fields need a share of all documents, so they do
-not depend on the size of the corpus. In short lines only words with digits can vary:
+whatever its length. A template with variable fields goes from a fixed number of documents on,
+in a corpus of any size, so a line that is dropped stays dropped as the corpus grows. In short lines only words with digits can vary:
 "History of France" and "History of Spain" are headings of their own.
 
 The leaf counts come first, so only lines of leaves that recur at all are compared. Equal
@@ -23,7 +23,6 @@ line is that of the smallest id. Rows that repeat a whole document count as one.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,8 +36,8 @@ from cohortlens.llm.wordscan import NOT_SPACE, Texts, Words, find_words, mix, te
 
 LEADING_WORDS = 2
 LEAST_WORDS = 3
-#: Share of the documents that a word must stand in at its place, and a template in all, and their least number.
-LEAST_SHARE, LEAST_DOCUMENTS = 1 / 20_000, 4
+#: Documents that a word must stand in at its place, and a template in all.
+LEAST_DOCUMENTS = 4
 #: Share of the words of a line that are its template, and words below which it is the whole line.
 LEAST_FIXED, SHORT_WORDS = 0.6, 6
 
@@ -94,13 +93,12 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["leaf", "doc_id", "text_key", "line", "whole", "words"])
 
 
-def recurring_lines(docs: DataFrame, least_documents: int | None = None) -> DataFrame:
+def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """(doc_id, text_key, lines): the lines to drop from each document that has any.
 
     ``docs`` has doc_id, text and text_key, which tells texts with the same id apart. A
-    template must occur in ``least_documents``, by default a fixed share of all.
+    template must occur in ``least_documents``.
     """
-    least_documents = least_documents or max(LEAST_DOCUMENTS, math.ceil(docs.count() * LEAST_SHARE))
     whole_lines = stage(docs.select("doc_id", "text", "text_key").mapInArrow(
         _whole_lines, "leaf long, whole long, doc_id long, text_key long, line int"), "whole-lines")
     leaves = whole_lines.groupBy("leaf").count().where(F.col("count") >= least_documents)
@@ -156,7 +154,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], names=["row", "text", "n_lines", "n_dropped"])
 
 
-def without_recurring_lines(docs: DataFrame, least_documents: int | None = None) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``docs`` with recurring lines cut from ``text``, and n_lines and n_dropped: the lines before, and those cut.
 
     Columns of ``docs`` with these two names are replaced.

@@ -294,6 +294,15 @@ def test_headings_stay_and_equal_lines_go(spark):
     assert all(found[k] == (f"History of {lands[k]}\n{lands[k]}", 2, 0) for k in range(2, 12))
 
 
+def test_a_template_goes_in_a_corpus_of_any_size(spark):
+    # Made-up lines of one template in five documents, alone and among 100,000 documents without lines to drop.
+    few = spark.createDataFrame([(k, f"Printed on page {k} by the old press") for k in range(5)], "doc_id long, text string")
+    many = few.union(spark.range(5, 100_005).selectExpr("id", "'x'"))
+    for docs in (few, many):
+        found = recurring_lines.without_recurring_lines(docs).where("n_dropped > 0")
+        assert sorted(x.doc_id for x in found.collect()) == [1, 2, 3, 4]
+
+
 def test_common_values_are_no_part_of_a_template(spark):
     # Made-up lines: 20 names and 20 sections, each in 20 documents, every combination in one.
     names = "abcdefghijklmnopqrst"
