@@ -326,7 +326,9 @@ def without_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, m
     Passages are cut out of the text once those of all items are known. A document of which they cover more than
     ``most_covered`` is dropped. All other texts and columns stay as they are.
     """
-    rows = _with_hits(docs.select(F.struct("*").alias("row"), "text"), items, window).select("row", "text", "hit")
+    # The text stands beside the other columns, not among them as well: tasks are handed it once.
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"] or [F.lit(None).cast("int").alias("none")]
+    rows = _with_hits(docs.select(F.struct(*others).alias("row"), "text"), items, window).select("row", "text", "hit")
     row_type = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(_cut_passages, f"row {row_type}, text string, covered double").where(F.col("covered") <= most_covered).select(
         *[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]

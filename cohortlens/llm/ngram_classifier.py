@@ -31,6 +31,8 @@ LEAST_SHARE = 1 / 400
 LEAST_RATIO = 0.7
 STEPS = 100
 RIDGE = 1e-5
+#: Bytes of text whose n-grams are held at a time; they take up to 80 times as much memory.
+SLICE_BYTES = 1 << 18
 #: Features of training texts that the fit works on at a time.
 BLOCK = 1 << 19
 
@@ -64,7 +66,7 @@ def ngram_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     labels, parts = [], []
-    for texts in text_slices(batches):
+    for texts in text_slices(batches, slice_bytes=SLICE_BYTES):
         features, text = ngram_features(texts)
         parts += [x.copy() for x in np.split(features, np.searchsorted(text, np.arange(1, len(texts))))]
         labels.append(texts.rows.column("label").to_numpy())

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from cohortlens.llm.ngram_classifier import NgramModel, chances, fit_ngram_model
+from cohortlens.llm.ngram_classifier import SLICE_BYTES, NgramModel, chances, fit_ngram_model
 from cohortlens.llm.stages import documents, stage
 from cohortlens.llm.toxicity import training_texts
-from cohortlens.llm.wordscan import NOT_SPACE, find_words, text_slices
+from cohortlens.llm.wordscan import NOT_SPACE, find_words, text_slices, texts_of_rows
 
 #: The domains of the corpus: labels of low- and of high-quality text, and their target shares of tokens.
 QUALITY = (0, 1)
@@ -47,24 +47,29 @@ def fit_domains(docs: DataFrame, labels: DataFrame, label: str, domains: Sequenc
     ]
 
 
-def with_domains(docs: DataFrame, models: Sequence[NgramModel], text: str = "text") -> DataFrame:
+def with_domains(docs: DataFrame, models: Sequence[NgramModel], text: str = "text",
+                 steps: Sequence[np.ndarray] | None = None, least: float = 0.0) -> DataFrame:
     """A struct ``row`` of all columns, the tokens of the text and its chance for each domain.
 
-    The chances of a document add up to one. A single model tells two domains apart.
+    The chances of a document add up to one. A single model tells two domains apart. With
+    ``steps`` the ``rate`` that follows from them is added in the same pass over the texts.
     """
+    place = docs.columns.index(text)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
+        for texts in text_slices(texts_of_rows(batches, place), slice_bytes=SLICE_BYTES):
             found = np.atleast_2d(chances(texts, *models))
             found = np.vstack([1 - found, found]) if len(models) == 1 else found / found.sum(0)
-            yield pa.RecordBatch.from_arrays([
+            batch = pa.RecordBatch.from_arrays([
                 texts.rows.column("row"), pa.array(find_words(texts, NOT_SPACE).counts.astype(np.int64)),
                 pa.FixedSizeListArray.from_arrays(pa.array(found.T.ravel()), len(found)).cast(pa.list_(pa.float64())),
             ], names=["row", "n_tokens", "domains"])
+            yield batch if steps is None else batch.append_column("rate", pa.array(_rates(_matrix(batch), steps, least)))
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(read, StructType([
-        rows.schema["row"], StructField("n_tokens", LongType()), StructField("domains", ArrayType(DoubleType()))]))
+        rows.schema["row"], StructField("n_tokens", LongType()), StructField("domains", ArrayType(DoubleType())),
+        *([] if steps is None else [StructField("rate", DoubleType())])]))
 
 
 def _rates(domains: np.ndarray, steps: Sequence[np.ndarray], least: float) -> np.ndarray:
@@ -156,10 +161,10 @@ def mixed(docs: DataFrame, labels: DataFrame, targets: Sequence[float] = QUALITY
 
     The domains are values of the column ``label`` of ``labels``.
     """
-    rows = with_domains(docs, fit_domains(docs, labels, label, domains))
+    models = fit_domains(docs, labels, label, domains)
     # Only the numbers are stored. Reading the texts a second time costs less than a copy of them.
-    narrow = stage(rows.select("n_tokens", "domains"), "domains")
-    out = with_rates(rows, fit_rates(narrow, targets, least), least)
+    narrow = stage(with_domains(docs.select("text"), models).select("n_tokens", "domains"), "domains")
+    out = with_domains(docs, models, steps=fit_rates(narrow, targets, least), least=least)
     return out.select("row", copies("rate", "row.doc_id")).select(
         "row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
     ).select("row.*")

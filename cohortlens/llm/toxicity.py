@@ -15,21 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cohortlens.llm.ngram_classifier import TRAINING_ROWS, NgramModel, chances, fit_ngram_model
+from cohortlens.llm.ngram_classifier import SLICE_BYTES, TRAINING_ROWS, NgramModel, chances, fit_ngram_model
 from cohortlens.llm.stages import documents
-from cohortlens.llm.wordscan import text_slices
+from cohortlens.llm.wordscan import text_slices, texts_of_rows
 
 
 def with_toxicity(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
     """A struct ``row`` of all columns of ``docs`` and the ``score`` of each, from 0 to 1."""
+    place = docs.columns.index(text)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
+        for texts in text_slices(texts_of_rows(batches, place), slice_bytes=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [texts.rows.column("row"), pa.array(chances(texts, model))], names=["row", "score"]
             )
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(score, StructType([rows.schema["row"], StructField("score", DoubleType())]))
 
 

@@ -88,7 +88,14 @@ class Words:
         return np.diff(self.first)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[Texts]:
+def texts_of_rows(batches: Iterable[pa.RecordBatch], place: int) -> Iterator[pa.RecordBatch]:
+    """Batches of a struct ``row`` with its field at ``place`` as ``text``, so that a task is handed each text once."""
+    for batch in batches:
+        row = batch.column("row")
+        yield pa.RecordBatch.from_arrays([row, row.field(place)], names=["row", "text"])
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     """The rows of the batches in order, in slices of bounded size. A null text is empty."""
     for batch in batches:
         text = pc.fill_null(batch.column(column), "").cast(pa.large_string())
@@ -97,7 +104,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
         at = 0
         while at < len(text):
-            to = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1
+            to = int(np.searchsorted(offsets, offsets[at] + slice_bytes, "right")) - 1
             to = min(max(to, at + 1), at + SLICE_TEXTS, len(text))
             yield Texts(
                 batch.slice(at, to - at), data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
