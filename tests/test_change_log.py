@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from cohortlens.operators import clean, cohort
-from cohortlens.sources.storage import workspace
+from cohortlens.sources.storage import workspace, write_table
 from cohortlens.sources.tables import invoice_lines
 from cohortlens.streaming import jobs
 from cohortlens.streaming.change_log import ChangeLog, latest_rows, summed_rows
@@ -59,3 +59,25 @@ def test_retention_kept_from_changes_equals_the_batch_job(spark, source_dir):
         jobs.cohort_retention_stream(stream, f"{folder}/state", f"{folder}/retention", f"{folder}/checkpoint")
     found = jobs.retention_table(spark, f"{folder}/retention", f"{folder}/state")
     assert sorted(found.collect()) == sorted(cohort.cohort_retention(cohort.cohort_analysis(clean.clean_transactions(raw))).collect())
+
+
+def test_changed_cells_read_each_table_once_and_equal_a_full_count(spark, tmp_path, capsys):
+    # Made-up customer-months: about half of the changes are new months, the others restate known ones.
+    months = lambda seed, rows: spark.range(rows).select(
+        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(40)).alias("customer_id"),
+        F.expr(f"add_months(date'2024-01-01', cast(pmod(xxhash64(id, {seed}, 1), 9) as int))").alias("activity_month"),
+        F.expr(f"pmod(xxhash64(id, {seed}, 2), 3) > 0").alias("sold"),
+    ).dropDuplicates(["customer_id", "activity_month"]).select(
+        "customer_id", "activity_month", F.lit(1).cast("decimal(31,3)").alias("monthly_revenue"),
+        F.when(F.col("sold"), F.col("activity_month").cast("timestamp_ntz")).alias("first_sale_ts"))
+    earlier = write_table(months(1, 150), str(tmp_path / "earlier"))
+    changes = write_table(months(2, 60), str(tmp_path / "changes"))
+    count = lambda rows: {(r[0], r[1]): r[2] for r in cohort.cohort_counts(cohort.cohort_analysis_from_activity(rows)).collect()}
+    before = count(earlier)
+    after = count(earlier.join(changes, ["customer_id", "activity_month"], "left_anti").unionByName(changes))
+    expected = {cell: after.get(cell, 0) - before.get(cell, 0) for cell in before | after}
+    found = jobs.changed_cells(changes, earlier)
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert {(r[0], r[1]): r[2] for r in found.collect()} == {cell: n for cell, n in expected.items() if n}
