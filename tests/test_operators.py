@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import money_short, round_half_even, shortest_text
 from cohortlens.functions.segments import TIER_1, TIER_2, TIER_3
-from cohortlens.functions.text import normalize_whitespace
+from cohortlens.functions.text import NOTE_WORDS, is_note_description, normalize_whitespace
 from cohortlens.operators import clean as C
 from cohortlens.operators import cohort as H
 from cohortlens.operators import reports as P
@@ -46,6 +46,14 @@ def test_whitespace_normalization(spark):
     assert [r[0] for r in again] == got
 
 
+def test_every_note_word_is_found_anywhere_in_any_case(spark):
+    # Made-up descriptions around each note word; the spaces of a phrase can be any whitespace.
+    notes = [form for word in NOTE_WORDS for form in (word, f"12 {word.upper()}?", f"xd{word.title()}", word.replace(" ", "\t\u00a0"))]
+    products = ["WET DAMSON MUG", "SOLD AS SEEN", "DESTROYER SHIP", "we", "", "RUST LANTERN"]
+    df = spark.createDataFrame([(d, d in notes) for d in notes + products], "d string, note boolean")
+    assert df.where(is_note_description(F.col("d")) != F.col("note")).collect() == []
+
+
 def test_cleaning_rules(spark):
     rows = [
         line("1", code="post"), line("2", code="Post "), line("3", code=None),
