@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.sources.storage import list_dir_names, path_exists
@@ -30,11 +30,15 @@ def latest_rows(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def summed_rows(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """Merges the changes of a key, which are differences in whole numbers, into their sum."""
+def summed_rows(*keys: str, **others: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
+    """Merges the changes of a key, which are exact numbers to add, into their sum.
+
+    ``others`` names the columns that are merged in another way, such as ``first_date=F.min``.
+    """
     def merge(changes: DataFrame) -> DataFrame:
-        values = [c for c in changes.columns if c not in (*keys, "batch")]
-        return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values], F.max("batch").alias("batch"))
+        values = [f for f in changes.schema if f.name not in (*keys, "batch")]
+        merged = [others.get(f.name, F.sum)(f.name).cast(f.dataType).alias(f.name) for f in values]
+        return changes.groupBy(*keys).agg(*merged, F.max("batch").alias("batch"))
     return merge
 
 

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cohortlens.operators import clean, cohort
+from cohortlens.operators import clean, cohort, rfm
 from cohortlens.sources.storage import workspace, write_table
 from cohortlens.sources.tables import invoice_lines
 from cohortlens.streaming import jobs
@@ -81,3 +81,27 @@ def test_changed_cells_read_each_table_once_and_equal_a_full_count(spark, tmp_pa
     found.explain()
     assert capsys.readouterr().out.count("FileScan") == 2
     assert {(r[0], r[1]): r[2] for r in found.collect()} == {cell: n for cell, n in expected.items() if n}
+
+
+def test_streams_add_up_micro_batches_without_a_state_store(spark, tmp_path):
+    # Made-up lines: invoices and customers come back in later files, with earlier dates and returns.
+    rows = spark.range(240).select(
+        F.concat(F.when(F.col("id") % 7 == 0, "C").otherwise(""), F.col("id") % 31).alias("invoice"), F.lit("85048").alias("stock_code"),
+        F.lit("MUG").alias("description"), (F.col("id") % 9 - 2).cast("int").alias("quantity"),
+        F.expr("IF(id % 11 = 0, NULL, timestamp_ntz'2024-12-09' - make_interval(0, 0, 0, cast(id * 37 % 240 as int)))").alias("invoice_date"),
+        F.lit("1.255").cast("decimal(10,3)").alias("price"), F.expr("IF(id % 13 = 0, NULL, id % 5)").alias("customer_id"),
+        F.lit("France").alias("country"))
+    for part in range(4):
+        rows.where(F.pmod(F.xxhash64("invoice", "quantity"), F.lit(4)) == part).coalesce(1) \
+            .write.mode("append").parquet(f"{tmp_path}/input")
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/input")
+    folder = lambda name: f"{tmp_path}/{name}"
+    queries = [
+        jobs.rfm_stream(stream, folder("features"), folder("features-progress")),
+        jobs.cohort_retention_stream(stream, folder("cohorts"), folder("retention"), folder("cohorts-progress")),
+    ]
+    assert all(len(q.recentProgress) >= 4 and not any(p.stateOperators for p in q.recentProgress) for q in queries)
+    cleaned = clean.clean_transactions(rows)
+    same = lambda found, expected: sorted(found.collect()) == sorted(expected.collect())
+    assert same(jobs.rfm_table(spark, folder("features")), rfm.rfm_features(cleaned))
+    assert same(jobs.retention_table(spark, folder("retention"), folder("cohorts")), cohort.cohort_retention(cohort.cohort_analysis(cleaned)))
