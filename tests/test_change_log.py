@@ -97,11 +97,13 @@ def test_streams_add_up_micro_batches_without_a_state_store(spark, tmp_path):
     stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/input")
     folder = lambda name: f"{tmp_path}/{name}"
     queries = [
+        jobs.import_profile_stream(stream, folder("profile"), folder("profile-progress")),
         jobs.rfm_stream(stream, folder("features"), folder("features-progress")),
         jobs.cohort_retention_stream(stream, folder("cohorts"), folder("retention"), folder("cohorts-progress")),
     ]
     assert all(len(q.recentProgress) >= 4 and not any(p.stateOperators for p in q.recentProgress) for q in queries)
     cleaned = clean.clean_transactions(rows)
     same = lambda found, expected: sorted(found.collect()) == sorted(expected.collect())
+    assert same(jobs.import_profile_table(spark, folder("profile")), clean.import_profile(rows))
     assert same(jobs.rfm_table(spark, folder("features")), rfm.rfm_features(cleaned))
     assert same(jobs.retention_table(spark, folder("retention"), folder("cohorts")), cohort.cohort_retention(cohort.cohort_analysis(cleaned)))
