@@ -22,8 +22,10 @@ def companion_products(cleaned: DataFrame, companions: int = COMPANIONS) -> Data
     first = orders.select("codes", F.posexplode("codes").alias("at", "a"))
     pairs = first.select("a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("b")).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("both_orders"))
-    known = with_scalar_row(
-        pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b"), orders.agg(F.count(F.lit(1)).alias("n_orders")))
+    # Counted over the products as well, true for every order, so that Spark takes the orders already shuffled
+    # and does not read the lines again.
+    n_orders = orders.agg(F.count_if(F.size("codes") >= 0).alias("n_orders"))
+    known = with_scalar_row(pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b"), n_orders)
     # Compared as whole numbers: extra orders times all orders.
     exact = lambda c: F.col(c).cast("decimal(19,0)")
     known = known.withColumn("extra", exact("both_orders") * exact("n_orders") - exact("n_a") * exact("n_b")).where("extra > 0")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import rows_by_key
-from cohortlens.operators import asof, quantiles, summaries
+from cohortlens.operators import asof, clean, companions, quantiles, summaries
 from cohortlens.plans import batch, ingest, insights, runs
 from cohortlens.sources.tables import CLEANED_SCHEMA, invoice_lines, landing_lines
 
@@ -125,6 +125,24 @@ def test_reorder_curve_counts_young_customers_while_watched(spark):
     assert found == [(5, 3, 1, pytest.approx(1 / 3)), (20, 1, 1, pytest.approx(1.0))]
 
 
+def test_companion_products_read_the_lines_once(spark, source_dir):
+    sales = clean.clean_transactions(invoice_lines(spark, source_dir).where("quantity > 0"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # with it, plans show what they share only once they have run
+    try:
+        plan = companions.companion_products(sales)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("Scan parquet") == 1
+
+
+def test_companions_of_odd_orders(spark):
+    # made-up lines: an order without a number, one of only unnamed products, a product twice in an order, and a return
+    lines = [("1", "a", 0), ("1", "B", 0), ("1", "A", 0), (None, "A", 0), (None, "b", 0), ("2", None, 0), ("3", "C", 0), ("C4", "C", 1)]
+    found = companions.companion_products(spark.createDataFrame(lines, "invoice string, stock_code string, is_return int"))
+    assert sorted(found.collect()) == [("A", 1, "B", 2, 1.0), ("B", 1, "A", 2, 1.0)]  # 2 - 2 * 2 / 4
+
+
 def test_every_span_of_months_from_its_summaries(spark, source_dir, cleaned):
     orders = defaultdict(Decimal)
     for x in cleaned.where("is_return = 0 AND invoice_date IS NOT NULL").collect():
