incremental_cohort_refresh: clean the lines once for all batches

Symptom: Each chunk of 32 load days read and cleaned the whole invoice table again, so the cost grew with the lines times the chunks.
Evidence: 28 scans over 4.7 million lines, as files not sorted by load time cannot be skipped. They took 88 of 107 CPU seconds in an event log.
Fix: The lines are cleaned and added up once, and stored by chunk. Each chunk reads only its own part. The load days still take a scan of one column.
Effect: at 1 GB of input CPU 1405 -> 934 s, shuffle 0.52 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 0.89 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 277 -> 271 MB; at 6 GB of input CPU 3779 -> 2573 s, shuffle 3.53 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 53.69 -> 5.35 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 328 -> 328 MB; with hot keys, at 1 GB of input CPU 1362 -> 916 s, shuffle 0.51 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 0.91 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 271 -> 277 MB.

@@ -28,7 +28,7 @@ from cohortlens.plans import ingest
 from cohortlens.plans.batch import features_of
 from cohortlens.plans.exports import SEGMENT_FILE_SCHEMA, export_segments
 from cohortlens.sources import files as X
-from cohortlens.sources.storage import job_folder, list_dir_names, path_exists, workspace, write_table
+from cohortlens.sources.storage import job_folder, list_dir_names, path_exists, read_parquet, workspace, write_table
 from cohortlens.sources.tables import invoice_lines
 
 RESTARTS = 10
@@ -316,11 +316,12 @@ def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at
     """Apply the rows of ``raw`` loaded since the last run, one batch per calendar day, in order.
 
     Only rows with a later ``batch_col`` than all applied ones are read, so a second load on
-    a day already applied counts as well. Batches are applied in chunks of up to
-    ``chunk_days`` days. Each chunk has a folder named by its latest load time, with the rows
-    that every batch restates (``log``) and the customer-month state after it (``state``).
-    The cohort table after any batch is the latest logged row of each customer-month up to
-    that batch (``cohort_table_as_of``). A restart goes on after the last finished chunk.
+    a day already applied counts as well. They are cleaned and added up once for all batches.
+    Batches are applied in chunks of up to ``chunk_days`` days. Each chunk has a folder named
+    by its latest load time, with the rows that every batch restates (``log``) and the
+    customer-month state after it (``state``). The cohort table after any batch is the latest
+    logged row of each customer-month up to that batch (``cohort_table_as_of``). A restart
+    goes on after the last finished chunk.
     """
     spark = raw.sparkSession
     finished = _finished_chunks(spark, store)
@@ -328,13 +329,18 @@ def refresh_cohort_table(raw: DataFrame, store: str, batch_col: str = "loaded_at
     if finished:
         raw = raw.where(F.col(batch_col) > F.lit(dt.datetime.strptime(finished[-1].split("-")[0], _LOAD_TIME)))
     days = raw.groupBy(F.to_date(batch_col).alias("day")).agg(F.max(batch_col).alias("latest")).orderBy("day").collect()
+    if days:
+        contributions, loads = batch_contributions(raw, batch_col), f"{store}/loads-{uuid.uuid4().hex}"
+        # A batch belongs to the chunk after all those that end before its day.
+        ends = F.array(*[F.lit(x["day"]) for x in days[chunk_days - 1::chunk_days]]).cast("array<date>")
+        chunk_of = F.size(F.filter(ends, lambda end: end < F.col("_batch")))
+        # In the order of load days, so that each chunk's part is in few files.
+        contributions.withColumn("_chunk", chunk_of).orderBy("_batch", "customer_id").write.partitionBy("_chunk").parquet(loads)
     for i in range(0, len(days), chunk_days):
         group = days[i:i + chunk_days]
         chunk = f"{store}/{group[-1]['latest'].strftime(_LOAD_TIME)}-{uuid.uuid4().hex[:8]}"
-        # Compared as times, so that files and row groups of other days are skipped.
-        since, until = (F.lit(day).cast("timestamp") for day in (group[0]["day"], group[-1]["day"] + dt.timedelta(days=1)))
-        rows = raw.where((F.col(batch_col) >= since) & (F.col(batch_col) < until))
-        contrib = write_table(batch_contributions(rows, batch_col), f"{chunk}/batches")
+        # Read as a table of its own, so that joins are planned by its size and not by that of all loads.
+        contrib = read_parquet(spark, f"{loads}/_chunk={i // chunk_days}", contributions.schema)
         applied = F.lit(group[-1]["latest"]).alias("_applied")
         write_table(restated_rows(previous, contrib).select("*", applied), f"{chunk}/log")
         previous = write_table(_merge_state(previous, contrib), f"{chunk}/state")

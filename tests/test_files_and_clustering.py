@@ -220,6 +220,30 @@ def test_incremental_refresh_equals_batch_and_is_resumable(spark):
     assert sorted(runs.cohort_table_as_of(spark, store, d3.date()).collect()) == sorted(ref.collect())
 
 
+def test_incremental_refresh_cleans_the_lines_once_for_all_chunks(spark, monkeypatch):
+    # made-up rows: day 2 has only lines that are dropped, others come twice or lack a date or a customer
+    schema = StructType(list(RAW_SCHEMA.fields)).add("source_file", "string").add("loaded_at", "timestamp_ntz")
+    days = [dt.datetime(2023, 5, d, 2) for d in (1, 2, 3, 4)]
+    sale = lambda inv, ts, cust, loaded, code="85123": (inv, code, None, 1, ts, Decimal("2.000"), cust, "UK", "f", loaded)
+    april, may = dt.datetime(2023, 4, 3), dt.datetime(2023, 5, 3)
+    raw = spark.createDataFrame([
+        sale("1", may, 1, days[0]), sale("1", may, 1, days[0]), sale("2", may, 1, days[1], code="POST"),
+        sale("3", may, None, days[1]), sale("4", None, 1, days[2]), sale("C5", may, 2, days[2]), sale("6", april, 1, days[3]),
+    ], schema)
+    cleaned, clean = [], C.clean_transactions
+    monkeypatch.setattr(C, "clean_transactions", lambda *args, **kwargs: cleaned.append(1) or clean(*args, **kwargs))
+    store = workspace(spark, "literal-rows", "cleaned-once") + "/chunks"
+    got = sorted(runs.refresh_cohort_table(raw, store, chunk_days=1).collect())
+    assert len(cleaned) == 1
+    assert got == sorted(H.cohort_analysis(clean(raw)).collect()) and len(got) == 2
+    for day in days:
+        loaded = H.cohort_analysis(clean(raw.where(F.col("loaded_at") <= day)))
+        assert sorted(runs.cohort_table_as_of(spark, store, day.date()).collect()) == sorted(loaded.collect())
+    dropped = workspace(spark, "literal-rows", "all-dropped") + "/chunks"
+    assert runs.refresh_cohort_table(raw.where("stock_code = 'POST'"), dropped).collect() == []
+    assert runs.cohort_table_as_of(spark, dropped, days[1].date()).collect() == []
+
+
 def test_merge_replaces_delivered_files(spark):
     # made-up raw rows: a file delivered again with one row changed, one emptied, one new and one left alone
     schema = StructType(list(RAW_SCHEMA.fields)).add("source_file", "string")
